@@ -1,0 +1,96 @@
+"""Reference SQL (DuckDB) for the landing-folder jobs: the routed, typed lines as views."""
+
+ROUTED_LINES_SQL = """(SELECT file_name, line_no, value, string_split(value, '::') AS f,
+  CASE WHEN contains(file_name, 'users.dat') THEN 'users'
+       WHEN contains(file_name, 'movies.dat') THEN 'movies'
+       WHEN contains(file_name, 'ratings.dat') THEN 'ratings' END AS kind
+  FROM landing_lines WHERE NOT regexp_matches(value, '^[ \\t]*$'))"""
+
+LANDING_RATINGS_SQL = f"""(SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id,
+  CAST(f[2] AS BIGINT) AS movie_id, TRY_CAST(f[3] AS DOUBLE) AS rating
+  FROM {ROUTED_LINES_SQL} WHERE kind = 'ratings')"""
+
+LANDING_USERS_SQL = f"""(SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, f[2] AS gender,
+  TRY_CAST(f[3] AS INTEGER) AS age, f[5] AS zip FROM {ROUTED_LINES_SQL} WHERE kind = 'users')"""
+
+LANDING_MOVIES_SQL = f"""(SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS movie_id, f[2] AS title,
+  f[3] AS genres FROM {ROUTED_LINES_SQL} WHERE kind = 'movies')"""
+
+ACTIVE_RATERS_JOB_SQL = f"""
+SELECT user_id, count(*) AS n_ratings FROM {LANDING_RATINGS_SQL} GROUP BY user_id HAVING count(*) > 50
+"""
+
+TOP_RATERS_JOB_SQL = f"""
+WITH c AS (SELECT user_id, count(*) AS n_ratings FROM {LANDING_RATINGS_SQL} GROUP BY user_id),
+r AS (SELECT *, rank() OVER (ORDER BY n_ratings DESC) AS rk FROM c),
+u AS (SELECT user_id, age, gender FROM (SELECT *, row_number() OVER (
+        PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) AS rn FROM {LANDING_USERS_SQL}) WHERE rn = 1)
+SELECT r.user_id, u.age, u.gender, r.n_ratings FROM r LEFT JOIN u USING (user_id) WHERE rk <= 10
+"""
+
+ZIP_MEANS_SQL = f"""(SELECT zip, avg(CAST(age AS DOUBLE)) AS avg_age FROM {LANDING_USERS_SQL}
+  WHERE zip IS NOT NULL GROUP BY zip)"""
+
+ZIP_AGE_JOB_SQL = f"""
+WITH c AS (SELECT * FROM {ZIP_MEANS_SQL} ORDER BY avg_age, zip LIMIT 105)
+SELECT zip, avg_age, CAST(row_number() OVER (ORDER BY avg_age DESC, zip) AS INTEGER) AS position FROM c
+"""
+
+ZIP_AGE_ASCENDING_JOB_SQL = f"""
+WITH c AS (SELECT * FROM {ZIP_MEANS_SQL} ORDER BY avg_age, zip LIMIT 10)
+SELECT zip, avg_age, CAST(row_number() OVER (ORDER BY avg_age, zip) AS INTEGER) AS position FROM c
+"""
+
+RATING_BAND_JOB_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id FROM {LANDING_USERS_SQL} WHERE gender = 'M'),
+m AS (SELECT movie_id, title, genres FROM (SELECT *, row_number() OVER (
+        PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) AS rn FROM {LANDING_MOVIES_SQL}
+      WHERE contains(genres, 'Action') OR contains(genres, 'Drama')) WHERE rn = 1),
+a AS (SELECT movie_id, avg(rating) AS avg_rating FROM {LANDING_RATINGS_SQL}
+      WHERE user_id IN (SELECT user_id FROM c) GROUP BY movie_id)
+SELECT m.movie_id, m.title, m.genres, a.avg_rating FROM a JOIN m USING (movie_id)
+WHERE a.avg_rating BETWEEN 4.4 AND 4.7
+"""
+
+TAGGED_INPUT_UNION_SQL = f"""
+SELECT kind AS source, file_name, line_no, f AS fields FROM {ROUTED_LINES_SQL} WHERE kind IS NOT NULL
+"""
+
+LOAD_DAT_FILES_SQL = """
+SELECT file_name, kind, count(*) AS n_lines,
+  count(*) FILTER (WHERE regexp_matches(value, '^[ \\t]*$')) AS n_blank,
+  count(*) FILTER (WHERE NOT regexp_matches(value, '^[ \\t]*$')) AS n_rows
+FROM (SELECT *, CASE WHEN contains(file_name, 'users.dat') THEN 'users'
+       WHEN contains(file_name, 'movies.dat') THEN 'movies'
+       WHEN contains(file_name, 'ratings.dat') THEN 'ratings' END AS kind FROM landing_lines)
+WHERE kind IS NOT NULL GROUP BY file_name, kind
+"""
+
+CHECK_DAT_LINES_SQL = """
+WITH l AS (SELECT file_name, line_no, value, string_split(value, '::') AS f,
+  CASE WHEN contains(file_name, 'users') THEN 'users' WHEN contains(file_name, 'movies') THEN 'movies'
+       WHEN contains(file_name, 'ratings') THEN 'ratings' END AS kind FROM landing_lines),
+d AS (SELECT *, len(f) AS n,
+  coalesce(regexp_matches(f[1], '^[0-9]+$') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL, false) AS d0,
+  coalesce(regexp_matches(f[2], '^[0-9]+$') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL, false) AS d1,
+  coalesce(regexp_matches(f[3], '^[0-9]+$') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL, false) AS d2,
+  coalesce(regexp_matches(f[4], '^[0-9]+$') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL, false) AS d3,
+  coalesce(regexp_matches(f[3], '^[0-9]+(\\.[0-9]+)?$'), false) AS r2
+  FROM l WHERE kind IS NOT NULL AND NOT regexp_matches(value, '^[ \\t]*$')),
+r AS (SELECT file_name, line_no, value, CASE
+  WHEN kind = 'users' AND n < 5 THEN 'too_few_fields'
+  WHEN kind = 'movies' AND n < 3 THEN 'too_few_fields'
+  WHEN kind = 'ratings' AND n < 3 THEN 'too_few_fields'
+  WHEN NOT d0 THEN 'bad_id'
+  WHEN kind = 'users' AND NOT d2 THEN 'bad_age'
+  WHEN kind = 'movies' AND f[2] = '' THEN 'bad_title'
+  WHEN kind = 'ratings' AND NOT d1 THEN 'bad_id'
+  WHEN kind = 'ratings' AND NOT r2 THEN 'bad_rating'
+  WHEN kind = 'ratings' AND n > 3 AND NOT d3 THEN 'bad_ts' END AS reason FROM d)
+SELECT file_name, line_no, reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+WORD_COUNT_JOB_SQL = """
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS word FROM text_lines) GROUP BY word
+"""
