@@ -303,3 +303,31 @@ def run_best_rated_movies(spark: SparkSession, folder: str, k: int = 20, m: int
 
 def run_rater_genre_preferences(spark: SparkSession, folder: str, m: int = 5) -> DataFrame:
     return rater_genre_preferences(*_load(spark, folder, "ratings", "movies"), m=m)
+
+
+def movie_pair_co_raters(ratings: DataFrame, min_users: int = 50) -> DataFrame:
+    """Unordered pairs of different movies (movie_a < movie_b) rated by at least
+    `min_users` of the same users, with the number of shared users.
+
+    Counted as the upper triangle of M^T M for the binary user x movie matrix M, in
+    blocks (see `marquee.operators.blocked.co_occurrence_counts`), so a user who rated
+    very many movies adds to every pair without any pair list being built per user.
+    """
+    from marquee.operators.blocked import co_occurrence_counts
+
+    pairs = ratings.select(F.col("user_id").alias("group_id"), F.col("movie_id").alias("item_id"))
+    return co_occurrence_counts(pairs, min_users).select(
+        F.col("item_a").alias("movie_a"), F.col("item_b").alias("movie_b"), F.col("n").alias("n_users")
+    )
+
+
+MOVIE_PAIR_CO_RATERS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, movie_id FROM ratings)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_users
+FROM p a JOIN p b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 50
+"""
+
+
+def run_movie_pair_co_raters(spark: SparkSession, folder: str, min_users: int = 50) -> DataFrame:
+    return movie_pair_co_raters(read_table(spark, folder, "ratings"), min_users)
