@@ -27,9 +27,13 @@ from marquee.sources.tables import read_table
 def _read_tab_lines(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Read tab-separated lines back into typed columns (the last field keeps any tabs)."""
     parts = F.split(F.col("value"), "\t", len(schema))
-    return spark.read.text(path).select(
-        *[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(schema)]
-    )
+
+    def field(i: int, t: str):
+        piece = F.get(parts, i)
+        # A null was written as an empty field; only text columns keep it as text.
+        return piece if t == "string" else F.when(piece != "", piece.cast(t))
+
+    return spark.read.text(path).select(*[field(i, t).alias(n) for i, (n, t) in enumerate(schema)])
 
 
 # --- counting raters -------------------------------------------------------------------
@@ -57,7 +61,9 @@ def top_raters_job(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
     require_absent(spark, out)
     ratings = landing.parse(lines, "ratings", ("user_id", "movie_id"))
     users = landing.parse(lines, "users", ("user_id", "gender", "age"))
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    counts = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings")
+    )
     winners = top_k_with_ties(counts, "n_ratings", k).select("user_id", "n_ratings")
     ordered_users = restrict_to(users, winners, "user_id").withColumn(
         "_order", F.struct("file_name", "line_no")

@@ -192,7 +192,10 @@ def _with_titles(winners: DataFrame, movies: DataFrame) -> DataFrame:
 
 def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
     """Movies with rank <= k by ratings count (ties kept), with their current title."""
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    # Not-null filter: keeps every use of the counts one plan, so the exchange is reused.
+    counts = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings")
+    )
     winners = top_k_with_ties(counts, "n_ratings", k)
     return _with_titles(winners, movies).select("movie_id", "title", "n_ratings", "rank")
 
@@ -209,7 +212,8 @@ def best_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20, m: int
     """Among movies with at least m ratings, those with rank <= k by mean rating (ties
     kept), with their current title."""
     stats = (
-        ratings.groupBy("movie_id")
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
         .where(F.col("n_ratings") >= m)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import month_of
+from marquee.functions import day_of
 from marquee.operators import current_rows, expand_counts_list, restrict_to, top_k_with_ties
 from marquee.sources.tables import read_table
 
@@ -48,7 +48,13 @@ def top_raters(ratings: DataFrame, raters: DataFrame, k: int = 10) -> DataFrame:
     Counting comes first; only the few winners are looked up, and only their raters rows
     are reduced to current rows, so neither table is joined in full.
     """
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    # The explicit not-null filter (a join would infer it on one use only) keeps every use
+    # of the counts the same plan, so Spark computes them once and reuses the exchange.
+    counts = (
+        ratings.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n_ratings"))
+    )
     winners = top_k_with_ties(counts, "n_ratings", k).select("user_id", "n_ratings")
     profile = current_rows(
         restrict_to(raters, winners, "user_id"), "user_id", "line_no", ["age", "gender"]
@@ -106,11 +112,20 @@ FROM ratings GROUP BY user_id
 
 def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     """Rows and distinct users per UTC calendar month of ts; null ts form one null month."""
-    per_user = ratings.groupBy(month_of("ts").alias("month"), "user_id").agg(
+    # Group on an integer month number and format only the per-month rows.
+    day = day_of("ts")
+    per_user = ratings.groupBy((F.year(day) * 100 + F.month(day)).alias("_ym"), "user_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return per_user.groupBy("month").agg(
+    return per_user.groupBy("_ym").agg(
         F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_raters")
+    ).select(
+        F.when(
+            F.col("_ym").isNotNull(),
+            F.format_string("%04d-%02d", (F.col("_ym") / 100).cast("int"), F.col("_ym") % 100),
+        ).alias("month"),
+        "n_ratings",
+        "n_raters",
     )
 
 
