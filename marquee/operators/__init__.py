@@ -3,7 +3,13 @@
 from marquee.operators.current import current_rows
 from marquee.operators.ranking import bottom_k, top_k_with_ties
 from marquee.operators.joins import restrict_to, lookup
-from marquee.operators.aggregates import sorted_distinct_list, expand_counts_list
+from marquee.operators.aggregates import (
+    count_by,
+    expand_counts_list,
+    mean_by,
+    sorted_distinct_list,
+    tagged_union,
+)
 
 __all__ = [
     "current_rows",
@@ -13,4 +19,7 @@ __all__ = [
     "lookup",
     "sorted_distinct_list",
     "expand_counts_list",
+    "count_by",
+    "mean_by",
+    "tagged_union",
 ]

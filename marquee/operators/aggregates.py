@@ -39,3 +39,25 @@ def expand_counts_list(
             )
         ).alias(alias)
     )
+
+
+def count_by(df: DataFrame, keys: str | Sequence[str], alias: str = "n") -> DataFrame:
+    """Rows per key, repeats included (two-phase: partial counts per task, then merged)."""
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(alias))
+
+
+def mean_by(df: DataFrame, keys: str | Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Mean of `col` per key, in double; nulls are ignored."""
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*cols).agg(F.avg(F.col(col).cast("double")).alias(alias or f"avg_{col}"))
+
+
+def tagged_union(tables: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """UNION ALL of unlike tables by column name, each row tagged with its table's name;
+    columns a table lacks are null."""
+    frames = [df.withColumn(tag, F.lit(name)) for name, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -20,20 +20,12 @@ from marquee.plans import catalog, movies as movie_plans, raters as rater_plans,
 from marquee.session import new_folder
 from marquee.sources import landing
 from marquee.sources.paths import is_complete_output, require_absent
-from marquee.sources.sinks import tab_line, write_lines, write_report
+from marquee.sources.sinks import read_key_values, tab_line, write_lines, write_report
 from marquee.sources.tables import read_table
 
 
 def _read_tab_lines(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Read tab-separated lines back into typed columns (the last field keeps any tabs)."""
-    parts = F.split(F.col("value"), "\t", len(schema))
-
-    def field(i: int, t: str):
-        piece = F.get(parts, i)
-        # A null was written as an empty field; only text columns keep it as text.
-        return piece if t == "string" else F.when(piece != "", piece.cast(t))
-
-    return spark.read.text(path).select(*[field(i, t).alias(n) for i, (n, t) in enumerate(schema)])
+    return read_key_values(spark, path, schema)
 
 
 # --- counting raters -------------------------------------------------------------------

@@ -335,3 +335,51 @@ GROUP BY 1, 2 HAVING count(*) >= 50
 
 def run_movie_pair_co_raters(spark: SparkSession, folder: str, min_users: int = 50) -> DataFrame:
     return movie_pair_co_raters(read_table(spark, folder, "ratings"), min_users)
+
+
+def gender_rating_gap(
+    ratings: DataFrame, raters: DataFrame, movies: DataFrame, min_each: int = 20
+) -> DataFrame:
+    """Per movie rated at least `min_each` times by users whose current gender is 'M' and
+    as often by 'F' users (gender as stored): both means and the gap (M minus F), with the
+    movie's current title. One pass: the gender split is a conditional sum inside a single
+    per-movie aggregation."""
+    users = latest_raters(raters).select("user_id", "gender").where(F.col("gender").isin("M", "F"))
+    is_m = F.col("gender") == "M"
+    per_movie = (
+        ratings.join(users, "user_id")
+        .groupBy("movie_id")
+        .agg(
+            F.count(F.when(is_m, 1)).alias("n_male"),
+            F.sum(F.when(is_m, F.col("rating"))).alias("_sm"),
+            F.count(F.when(~is_m, 1)).alias("n_female"),
+            F.sum(F.when(~is_m, F.col("rating"))).alias("_sf"),
+        )
+        .where((F.col("n_male") >= min_each) & (F.col("n_female") >= min_each))
+        .select(
+            "movie_id",
+            "n_male",
+            (F.col("_sm") / F.col("n_male")).alias("avg_male"),
+            "n_female",
+            (F.col("_sf") / F.col("n_female")).alias("avg_female"),
+        )
+        .withColumn("gap", F.col("avg_male") - F.col("avg_female"))
+    )
+    return per_movie.join(latest_movies(movies).select("movie_id", "title"), "movie_id", "left").select(
+        "movie_id", "title", "n_male", "avg_male", "n_female", "avg_female", "gap"
+    )
+
+
+GENDER_RATING_GAP_SQL = f"""
+WITH u AS (SELECT user_id, gender FROM {CURRENT_RATERS_SQL} WHERE gender IN ('M', 'F')),
+a AS (SELECT movie_id,
+        count(*) FILTER (WHERE gender = 'M') AS n_male, avg(rating) FILTER (WHERE gender = 'M') AS avg_male,
+        count(*) FILTER (WHERE gender = 'F') AS n_female, avg(rating) FILTER (WHERE gender = 'F') AS avg_female
+      FROM ratings JOIN u USING (user_id) GROUP BY movie_id)
+SELECT a.movie_id, m.title, n_male, avg_male, n_female, avg_female, avg_male - avg_female AS gap
+FROM a LEFT JOIN {CURRENT_MOVIES_SQL} m USING (movie_id) WHERE n_male >= 20 AND n_female >= 20
+"""
+
+
+def run_gender_rating_gap(spark: SparkSession, folder: str, min_each: int = 20) -> DataFrame:
+    return gender_rating_gap(*_load(spark, folder, "ratings", "raters", "movies"), min_each=min_each)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import day_of
-from marquee.operators import current_rows, expand_counts_list, restrict_to, top_k_with_ties
+from marquee.operators import count_by, current_rows, expand_counts_list, restrict_to, top_k_with_ties
 from marquee.sources.tables import read_table
 
 USER_COLUMNS = ["gender", "age", "occupation", "zip"]
@@ -16,11 +16,7 @@ def active_raters(ratings: DataFrame, n: int = 50) -> DataFrame:
     """Users with strictly more than n ratings rows (repeats, null ts and unknown users all
     count). The count is a two-phase aggregation, so a very heavy user is pre-counted in
     every task before the shuffle."""
-    return (
-        ratings.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"))
-        .where(F.col("n_ratings") > n)
-    )
+    return count_by(ratings, "user_id", "n_ratings").where(F.col("n_ratings") > n)
 
 
 ACTIVE_RATERS_SQL = """
@@ -138,7 +134,7 @@ FROM ratings GROUP BY 1
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value."""
-    return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    return count_by(ratings, "rating", "n")
 
 
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
@@ -204,3 +200,31 @@ def run_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_zip_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
     return zip_rating_activity(read_table(spark, folder, "ratings"), read_table(spark, folder, "raters"))
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def rater_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's ratings (non-null ts) split into activity sessions at gaps of more than
+    `gap` seconds; equal times share a session. One row per session: user_id,
+    session_start, session_end (UTC timestamps) and n_ratings, repeats included."""
+    from marquee.operators.sessions import sessions
+
+    return sessions(ratings, "user_id", "ts", gap).withColumnRenamed("n_events", "n_ratings")
+
+
+RATER_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, ts, count(*) AS c FROM ratings WHERE ts IS NOT NULL GROUP BY user_id, ts),
+s AS (SELECT user_id, ts, c, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800
+                                  THEN 0 ELSE 1 END AS new FROM r),
+n AS (SELECT user_id, ts, c, sum(new) OVER (PARTITION BY user_id ORDER BY ts
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start,
+       make_timestamp(max(ts) * 1000000) AS session_end, sum(c) AS n_ratings
+FROM n GROUP BY user_id, sid
+"""
+
+
+def run_rater_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return rater_sessions(read_table(spark, folder, "ratings"))

@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import bottom_k, current_rows
+from marquee.operators import bottom_k, current_rows, mean_by
 from marquee.sources.tables import read_table
 
 
 def avg_age_by_zip(users: DataFrame) -> DataFrame:
     """Mean age per zip over every row (a user on two rows counts twice). Zips compare
     exactly as text; null zips are left out; a zip with only null ages has a null mean."""
-    return (
-        users.where(F.col("zip").isNotNull())
-        .groupBy("zip")
-        .agg(F.avg(F.col("age").cast("double")).alias("avg_age"))
-    )
+    return mean_by(users.where(F.col("zip").isNotNull()), "zip", "age", "avg_age")
 
 
 AVG_AGE_BY_ZIP_SQL = """

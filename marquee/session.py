@@ -76,3 +76,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing path below the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(
+    input_bytes: int,
+    total_cores: int,
+    target_partition_bytes: int = 512 * 1024 * 1024,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Partition settings for a given input size on a given cluster.
+
+    Shuffle partitions start at about one per `target_partition_bytes` of input (at least
+    two per core, at most `max_partitions`); adaptive execution then merges small ones and
+    splits skewed ones at runtime. Scan splits are sized the same way, so a task reads and
+    shuffles amounts that fit in executor memory at any scale.
+    """
+    n = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    n = min(n, max_partitions)
+    size = f"{target_partition_bytes // (1024 * 1024)}MB"
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * target_partition_bytes // (1024 * 1024)}MB",
+    }

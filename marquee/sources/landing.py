@@ -153,3 +153,12 @@ def failure_reason(kind: Column, value: Column) -> Column:
         .when(ratings & ~decimal(2), "bad_rating")
         .when(ratings & (n > 3) & ~digits(3), "bad_ts")
     )
+
+
+def read_dat_folder(spark, path: str) -> dict[str, DataFrame]:
+    """Typed users, movies and ratings tables (with file_name and line_no) parsed straight
+    from a folder of `::` export files, routed by file name."""
+    from marquee.sources.text import read_lines
+
+    lines = read_lines(spark, path)
+    return {kind: parse(lines, kind) for kind in ("users", "movies", "ratings")}

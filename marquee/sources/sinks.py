@@ -46,3 +46,15 @@ def write_report(
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def read_key_values(spark, path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """Read tab-separated lines written by `write_lines` back into typed columns. The last
+    field keeps any further tabs; an empty field of a non-text column reads as null."""
+    parts = F.split(F.col("value"), "\t", len(schema))
+
+    def field(i: int, t: str) -> Column:
+        piece = F.get(parts, i)
+        return piece if t == "string" else F.when(piece != "", piece.cast(t))
+
+    return spark.read.text(path).select(*[field(i, t).alias(n) for i, (n, t) in enumerate(schema)])

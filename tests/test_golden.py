@@ -133,3 +133,17 @@ def test_partition_invariance(data, parts):
     assert ordered(zips.avg_age_by_zip(u), "zip")[3] == ("75080", 9.5)
     assert ordered(movies.movies_in_rating_band(r, u, mv.repartition(parts)), "movie_id")[0][0] == 2
     assert ordered(words.word_count(lines.repartition(parts)), "word")[3] == ("dog", 2)
+
+
+def test_sessions_split_only_on_gaps_above_limit(spark):
+    from marquee.plans.raters import rater_sessions
+
+    ts = [0, 1800, 3601, 3601, 10000, None]
+    ratings = spark.createDataFrame(
+        [(7, 1, 4.0, t) for t in ts] + [(8, 1, 4.0, 5)], "user_id bigint, movie_id bigint, rating double, ts bigint"
+    )
+    got = sorted(
+        (r.user_id, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.n_ratings)
+        for r in rater_sessions(ratings.repartition(3)).collect()
+    )
+    assert got == [(7, 0, 1800, 2), (7, 3601, 3601, 2), (7, 10000, 10000, 1), (8, 5, 5, 1)]

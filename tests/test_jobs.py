@@ -151,3 +151,34 @@ def test_load_dat_files_writes_typed_tables(spark, scratch):
         (7, 5, 3.0, None), (42, 5, 4.0, 978300760)
     ]
     assert spark.read.parquet(f"{out}/movies").first().title == "Orbit: Second Dawn (2000)"
+
+
+def test_read_dat_folder_routes_and_types(spark, scratch):
+    from marquee.sources.landing import read_dat_folder
+
+    src = os.path.join(scratch, "export")
+    os.makedirs(src)
+    files = {
+        "users.dat": "1::M::25::4::00501\n\n2::F::35::7::10001-1234\n",
+        "movies.dat": "5::Long Winter, The (1990)::Drama|\n",
+        "ratings.dat": "1::5::4::978300760\n0002::5::3\n",
+        "README.txt": "prose::with::colons\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    t = read_dat_folder(spark, src)
+    assert sorted((r.user_id, r.zip, r.line_no) for r in t["users"].collect()) == [(1, "00501", 1), (2, "10001-1234", 3)]
+    assert [(r.movie_id, r.genres) for r in t["movies"].collect()] == [(5, "Drama|")]
+    assert sorted((r.user_id, r.ts) for r in t["ratings"].collect()) == [(1, 978300760), (2, None)]
+
+
+def test_operators_count_mean_union(spark):
+    from marquee.operators import count_by, mean_by, tagged_union
+
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, None)], "k long, v double")
+    assert sorted(tuple(r) for r in count_by(df, "k").collect()) == [(1, 2), (2, 1)]
+    assert sorted(tuple(r) for r in mean_by(df, "k", "v").collect()) == [(1, 3.0), (2, None)]
+    other = spark.createDataFrame([("x",)], "w string")
+    u = tagged_union({"a": df, "b": other})
+    assert sorted((r.source, r.k, r.w) for r in u.collect()) == [("a", 1, None), ("a", 1, None), ("a", 2, None), ("b", None, "x")]

@@ -42,6 +42,8 @@ CASES = {
     "word_count_by_file": (words.run_word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     "top_words": (words.run_top_words, words.TOP_WORDS_SQL),
     "word_line_frequency": (words.run_word_line_frequency, words.WORD_LINE_FREQUENCY_SQL),
+    "rater_sessions": (raters.run_rater_sessions, raters.RATER_SESSIONS_SQL),
+    "gender_rating_gap": (movies.run_gender_rating_gap, movies.GENDER_RATING_GAP_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
