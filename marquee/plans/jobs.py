@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions import element_contains_any, two_decimals
 from marquee.operators import bottom_k, current_rows, restrict_to, sorted_distinct_list, top_k_with_ties
 from marquee.plans import catalog, movies as movie_plans, raters as rater_plans, words, zips
-from marquee.session import new_folder
+from marquee.session import checkpoint_root, new_folder
 from marquee.sources import landing
 from marquee.sources.paths import is_complete_output, require_absent
 from marquee.sources.sinks import read_key_values, tab_line, write_lines, write_report
@@ -196,18 +196,22 @@ def rating_band_job(
     cohort = users.where(F.col("gender") == gender).select("user_id")
     kept = restrict_to(restrict_to(ratings, cohort, "user_id"), candidates, "movie_id")
     means = kept.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
-    result = means.where(F.col("avg_rating").between(low, high)).join(candidates, "movie_id")
+    # The report rounds the mean while the returned table keeps it exact, so the result
+    # is computed once and checkpointed to the shared folder, then both are taken from it.
+    checkpoint_root(spark)
+    result = (
+        means.where(F.col("avg_rating").between(low, high))
+        .join(candidates, "movie_id")
+        .select("movie_id", "title", "genres", "avg_rating")
+        .checkpoint()
+    )
     write_lines(
         result.withColumn("_shown", two_decimals("avg_rating")),
         out,
         tab_line("movie_id", "title", "genres", "_shown"),
         [F.concat(F.col("movie_id").cast("string"), F.lit("M"))],
     )
-    # The written mean is rounded; the returned table keeps the unrounded value.
-    written = _read_tab_lines(spark, out, [("movie_id", "bigint"), ("_rest", "string")])
-    return written.select("movie_id").join(
-        result.select("movie_id", "title", "genres", "avg_rating"), "movie_id"
-    )
+    return result
 
 
 # --- words -----------------------------------------------------------------------------

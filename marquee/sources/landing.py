@@ -39,6 +39,16 @@ FORMATS = {
     "age": ("int", DIGITS),
     "rating": ("double", DECIMAL),
 }
+# Digit strings this short (after leading zeros) always fit the integer type, so only
+# longer ones need a checked conversion, which is slow when it fails.
+SAFE_DIGITS = {"bigint": r"^0*[0-9]{1,18}$", "int": r"^0*[0-9]{1,9}$"}
+
+
+def fits(piece: Column, cast_type: str) -> Column:
+    """True when `piece` is decimal digits whose value fits `cast_type` (bigint or int)."""
+    return piece.rlike(SAFE_DIGITS[cast_type]) | (
+        piece.rlike(DIGITS) & piece.try_cast(cast_type).isNotNull()
+    )
 
 # What each kind of line must carry to be loaded at all.
 LOAD_NEEDS = {
@@ -72,16 +82,18 @@ def routed(lines: DataFrame, kind: str) -> DataFrame:
 def _field_ok(name: str, piece: Column) -> Column:
     if name in FORMATS:
         cast_type, pattern = FORMATS[name]
-        return piece.rlike(pattern) & piece.try_cast(cast_type).isNotNull()
+        return fits(piece, cast_type) if cast_type in SAFE_DIGITS else piece.rlike(pattern)
     if name == "title":
         return piece != ""
     return F.lit(True)
 
 
 def _typed(name: str, piece: Column) -> Column:
+    """The typed value of a field, or null when it is malformed (for optional fields)."""
     if name in FORMATS:
         cast_type, pattern = FORMATS[name]
-        return F.when(piece.rlike(pattern), piece.try_cast(cast_type))
+        ok = fits(piece, cast_type) if cast_type in SAFE_DIGITS else piece.rlike(pattern)
+        return F.when(ok, piece.cast(cast_type))
     return piece
 
 
@@ -106,8 +118,10 @@ def parse(lines: DataFrame, kind: str, needs: Sequence[str] | None = None) -> Da
             F.col("line_no").cast("string"), F.lit(": "), F.col("value"),
         )
         rows = rows.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    # Needed fields passed the check above, so they convert directly.
+    typed = {n: (pieces[n].cast(FORMATS[n][0]) if n in FORMATS else pieces[n]) for n in needs}
     return rows.select(
-        "file_name", "line_no", *[_typed(n, pieces[n]).alias(n) for n in fields]
+        "file_name", "line_no", *[typed.get(n, _typed(n, pieces[n])).alias(n) for n in fields]
     )
 
 
@@ -138,7 +152,7 @@ def failure_reason(kind: Column, value: Column) -> Column:
     """The first failed check of a line, or null when it parses. Blank lines pass."""
     f = split_fields(value)
     n = F.size(f)
-    digits = lambda i: F.get(f, i).rlike(DIGITS) & F.get(f, i).try_cast("bigint").isNotNull()
+    digits = lambda i: fits(F.get(f, i), "bigint")
     decimal = lambda i: F.get(f, i).rlike(DECIMAL)
     users, movies, ratings = (kind == "users"), (kind == "movies"), (kind == "ratings")
     return (
