@@ -25,3 +25,11 @@ def is_complete_output(spark: SparkSession, path: str) -> bool:
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"output path already exists: {path}")
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]

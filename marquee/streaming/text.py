@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import tokens
 from marquee.sources.tables import read_table_stream
-from marquee.streaming.common import StreamFolders, latest_state, run_until_caught_up, start_update_log
+from marquee.streaming.common import StreamFolders, read_state, run_until_caught_up, start_update_log
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -19,7 +19,7 @@ def stream_word_count(spark: SparkSession, lines: DataFrame, folders: StreamFold
         F.count(F.lit(1)).alias("n")
     )
     run_until_caught_up(start_update_log(counts, folders))
-    return latest_state(spark, folders.log, ["word"], WORD_COUNTS)
+    return read_state(spark, folders, ["word"], WORD_COUNTS)
 
 
 def run_stream_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from marquee.plans.jobs import load_dat_files
 from marquee.streaming import landing as stream_landing
 from marquee.streaming import ratings as S
 from marquee.streaming import text as stream_text
-from marquee.streaming.common import StreamFolders
+from marquee.streaming.common import StreamFolders, compact_state
 from oracle import assert_same, rows_of
 
 CASES = {
@@ -72,6 +72,12 @@ def test_restart_resumes_without_loss_or_double_count(spark, scratch):
         os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(landing_dir, f"part-{i:03d}"))
     partial = S.stream_active_raters(spark, stream(), folders, 50)
     assert rows_of(partial) != expected
+    # Fold the logged updates into a snapshot; later reads start from it.
+    upto = compact_state(spark, folders, ["user_id"], S.USER_COUNTS)
+    assert upto == 1 and os.path.isdir(os.path.join(folders.snapshots, "upto=1"))
+    assert rows_of(S.stream_user_counts(spark, stream(), folders)) == rows_of(
+        raters.active_raters(spark.read.parquet(os.path.join(landing_dir, "*")), 0)
+    )
     # Two more files land; the restarted query reads only those.
     for i in (2, 3):
         os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(landing_dir, f"part-{i:03d}"))
