@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import element_contains_any, two_decimals
-from marquee.operators import bottom_k, current_rows, restrict_to, sorted_distinct_list, top_k_with_ties
-from marquee.plans import catalog, movies as movie_plans, raters as rater_plans, words, zips
+from marquee.operators import bottom_k, current_rows, restrict_to, top_k_with_ties
+from marquee.plans import catalog, raters as rater_plans, words, zips
 from marquee.session import checkpoint_root, new_folder
 from marquee.sources import landing
 from marquee.sources.paths import is_complete_output, require_absent

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.sources import landing
 from marquee.sources.paths import exists
 from marquee.sources.tables import read_table_stream
-from marquee.streaming.common import BATCH_COLUMN, StreamFolders, run_until_caught_up
+from marquee.streaming.common import BATCH_COLUMN, StreamFolders, run_until_caught_up, write_batch_once
 
 KINDS = ("users", "movies", "ratings")
 
@@ -19,14 +19,14 @@ def _load_batch(out: str):
         try:
             for kind in KINDS:
                 rows = landing.parse(batch, kind).drop("file_name", "line_no")
-                rows.write.mode("overwrite").parquet(f"{out}/{kind}/{BATCH_COLUMN}={batch_id}")
+                write_batch_once(rows, f"{out}/{kind}/{BATCH_COLUMN}={batch_id}")
             report = (
                 batch.select("file_name", landing.kind_of("file_name").alias("kind"), "value")
                 .where(F.col("kind").isNotNull() & ~landing.is_blank("value"))
                 .groupBy("file_name", "kind")
                 .agg(F.count(F.lit(1)).alias("n_rows"))
             )
-            report.write.mode("overwrite").parquet(f"{out}/files/{BATCH_COLUMN}={batch_id}")
+            write_batch_once(report, f"{out}/files/{BATCH_COLUMN}={batch_id}")
         finally:
             batch.unpersist()
 
@@ -40,7 +40,7 @@ def load_new_dat_files(
     `out/<kind>/`, and record rows loaded per file in `out/files/`.
 
     The file source's checkpoint remembers which files were read, and each micro-batch
-    writes to folders named by its batch id with overwrite, so a restart neither reloads
+    writes to folders named by its batch id at most once, so a restart neither reloads
     nor skips a file. A malformed needed field stops the query before its batch commits.
     Returns rows loaded per routed file so far.
     """

@@ -49,6 +49,7 @@ def written(path):
 
 
 def test_active_raters_job_layout_and_no_overwrite(spark, scratch):
+    # Made-up ratings lines, plus a blank line and a file that is not routed.
     rows = [("ratings.dat", i + 1, f"{u}::1::4::100") for i, u in enumerate([2] * 3 + [10] * 3 + [7])]
     rows.append(("ratings.dat", 99, "   "))
     rows.append(("notes.txt", 1, "not::a::rating"))
@@ -61,6 +62,7 @@ def test_active_raters_job_layout_and_no_overwrite(spark, scratch):
 
 
 def test_malformed_needed_field_fails(spark, scratch):
+    # Made-up lines; "x7" is a deliberately malformed user id.
     lines = lines_of(spark, [("ratings.dat", 1, "1::2::4"), ("ratings.dat.2", 2, "x7::2::4")])
     with pytest.raises(Exception, match="malformed ratings line"):
         jobs.active_raters_job(lines, os.path.join(scratch, "out"), n=0).collect()
