@@ -29,7 +29,7 @@ def approx_median_rating_per_genre(
     """Per genre of the current catalogue: the exact number of ratings (each rating counts
     once per genre of its movie) and an approximate median rating whose rank error is at
     most 1/accuracy of that number."""
-    genres = latest_movies(movies).select("movie_id", genre_list("genres").alias("_genres"))
+    genres = latest_movies(movies, ["genres"]).select("movie_id", genre_list("genres").alias("_genres"))
     return (
         ratings.select("movie_id", "rating")
         .join(genres, "movie_id")

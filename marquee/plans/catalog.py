@@ -18,9 +18,10 @@ CURRENT_MOVIES_SQL = """(SELECT movie_id, title, genres FROM (
 ) WHERE rn = 1)"""
 
 
-def latest_movies(movies: DataFrame) -> DataFrame:
-    """One current row per movie: title and genres of the row with the largest line_no."""
-    return current_rows(movies, "movie_id", "line_no", ["title", "genres"])
+def latest_movies(movies: DataFrame, cols: Sequence[str] = ("title", "genres")) -> DataFrame:
+    """One current row per movie: `cols` of the row with the largest line_no. Ask only for
+    the columns needed: they travel through the reduction whole."""
+    return current_rows(movies, "movie_id", "line_no", list(cols))
 
 
 LATEST_MOVIES_SQL = f"SELECT * FROM {CURRENT_MOVIES_SQL}"
@@ -33,7 +34,7 @@ def exploded_genres(movies: DataFrame, keep: Sequence[str] = ("movie_id",)) -> D
 
 def movie_genre_pairs(movies: DataFrame) -> DataFrame:
     """(movie_id, genre) for every distinct genre of each movie's current row."""
-    return exploded_genres(latest_movies(movies))
+    return exploded_genres(latest_movies(movies, ["genres"]))
 
 
 MOVIE_GENRE_PAIRS_SQL = f"""
@@ -104,7 +105,7 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
         )
     )
     return (
-        latest_movies(movies)
+        latest_movies(movies, ["genres"])
         .select(F.explode(pairs).alias("p"))
         .groupBy("p.genre_a", "p.genre_b")
         .agg(F.count(F.lit(1)).alias("n_movies"))
@@ -122,7 +123,7 @@ GROUP BY 1, 2
 def title_collisions(movies: DataFrame) -> DataFrame:
     """Titles held by at least two movie ids in the current catalogue, with those ids."""
     return (
-        latest_movies(movies)
+        latest_movies(movies, ["title"])
         .groupBy("title")
         .agg(F.count(F.lit(1)).alias("n_movies"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
         .where(F.col("n_movies") >= 2)

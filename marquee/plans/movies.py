@@ -92,7 +92,7 @@ WHERE user_id IN (SELECT user_id FROM raters WHERE gender = 'M')
 def enriched_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -> DataFrame:
     """Every ratings row with its user's current gender, age, zip and its movie's current
     title and genres (nulls when missing). Row count equals that of ratings."""
-    users = latest_raters(raters).select("user_id", "gender", "age", "zip")
+    users = latest_raters(raters, ["gender", "age", "zip"])
     return (
         ratings.join(users, "user_id", "left")
         .join(latest_movies(movies), "movie_id", "left")
@@ -132,7 +132,7 @@ FROM ratings GROUP BY movie_id
 
 def _current_genres(movies: DataFrame) -> DataFrame:
     """(movie_id, genre) from each movie's current row."""
-    return latest_movies(movies).select("movie_id", F.explode(genre_list("genres")).alias("genre"))
+    return latest_movies(movies, ["genres"]).select("movie_id", F.explode(genre_list("genres")).alias("genre"))
 
 
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def cohort_genre_means(ratings: DataFrame, raters: DataFrame, movies: DataFrame)
     Ratings are first reduced to (gender, age, movie) groups, which are few, and only
     those meet the genre lists.
     """
-    users = latest_raters(raters).select("user_id", "gender", "age")
+    users = latest_raters(raters, ["gender", "age"])
     per_group_movie = (
         ratings.join(users, "user_id")
         .groupBy("gender", "age", "movie_id")
@@ -237,13 +237,13 @@ def rater_genre_preferences(ratings: DataFrame, movies: DataFrame, m: int = 5) -
     The choice per user is a grouped minimum over (-mean, genre), which Spark reduces
     partially in every task, so a user with very many ratings is never gathered whole.
     """
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
+    # Ratings meet the (small, per-movie) genre table first and are reduced once per
+    # (user, genre), partially in every task: a single shuffle.
     per_genre = (
-        per_pair.join(_current_genres(movies), "movie_id")
+        ratings.select("user_id", "movie_id", "rating")
+        .join(_current_genres(movies), "movie_id")
         .groupBy("user_id", "genre")
-        .agg(F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
         .where(F.col("n_ratings") >= m)
     )
     best = per_genre.groupBy("user_id").agg(
@@ -344,7 +344,7 @@ def gender_rating_gap(
     as often by 'F' users (gender as stored): both means and the gap (M minus F), with the
     movie's current title. One pass: the gender split is a conditional sum inside a single
     per-movie aggregation."""
-    users = latest_raters(raters).select("user_id", "gender").where(F.col("gender").isin("M", "F"))
+    users = latest_raters(raters, ["gender"]).where(F.col("gender").isin("M", "F"))
     is_m = F.col("gender") == "M"
     per_movie = (
         ratings.join(users, "user_id")
@@ -365,7 +365,7 @@ def gender_rating_gap(
         )
         .withColumn("gap", F.col("avg_male") - F.col("avg_female"))
     )
-    return per_movie.join(latest_movies(movies).select("movie_id", "title"), "movie_id", "left").select(
+    return per_movie.join(latest_movies(movies, ["title"]), "movie_id", "left").select(
         "movie_id", "title", "n_male", "avg_male", "n_female", "avg_female", "gap"
     )
 

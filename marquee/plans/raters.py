@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ FROM ratings GROUP BY user_id HAVING count(*) > 50
 """
 
 
-def latest_raters(raters: DataFrame) -> DataFrame:
-    """One current row per user: all values of the row with the largest line_no."""
-    return current_rows(raters, "user_id", "line_no", USER_COLUMNS)
+def latest_raters(raters: DataFrame, cols: Sequence[str] = tuple(USER_COLUMNS)) -> DataFrame:
+    """One current row per user: `cols` of the row with the largest line_no, nulls
+    included. Ask only for the columns needed: they travel through the reduction whole."""
+    return current_rows(raters, "user_id", "line_no", list(cols))
 
 
 LATEST_RATERS_SQL = """
@@ -149,7 +152,7 @@ def zip_rating_activity(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     per_user = ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    zips = latest_raters(raters).select("user_id", "zip").where(F.col("zip").isNotNull())
+    zips = latest_raters(raters, ["zip"]).where(F.col("zip").isNotNull())
     return (
         per_user.join(zips, "user_id")
         .groupBy("zip")
