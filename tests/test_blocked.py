@@ -94,3 +94,23 @@ def test_recommendations_exclude_rated_movies(spark, scratch):
     assert recs.join(ratings, ["user_id", "movie_id"], "left_semi").count() == 0
     per_user = recs.groupBy("user_id").count().collect()
     assert per_user and all(r["count"] <= 10 for r in per_user)
+
+
+def test_factor_model_covers_every_user_and_movie_and_reloads(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    model_dir = os.path.join(scratch, "factors")
+    factors = M.run_rating_factor_model(spark, folder, model_dir)
+    ratings = spark.read.parquet(f"{folder}/ratings.parquet")
+    got = {(r.entity, r.id): r for r in factors.collect()}
+    users = {r.user_id for r in ratings.select("user_id").distinct().collect()}
+    movies_ = {r.movie_id for r in ratings.select("movie_id").distinct().collect()}
+    assert {i for e, i in got if e == "user"} == users
+    assert {i for e, i in got if e == "movie"} == movies_
+    assert all(len(r.features) == 10 and r.bias is not None for r in got.values())
+    # The saved model scores exactly as the parameters it returned say it should.
+    model = M.RatingModel.load(spark, model_dir)
+    row = ratings.limit(1).collect()[0]
+    pred = model.predict(spark.createDataFrame([row])).first().prediction
+    u, m = got[("user", row.user_id)], got[("movie", row.movie_id)]
+    raw = model.mean + u.bias + m.bias + float(np.dot(u.features, m.features))
+    assert abs(pred - min(max(raw, model.low), model.high)) < 1e-5

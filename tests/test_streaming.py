@@ -117,3 +117,14 @@ def test_watermark_emits_only_closed_hours(spark, scratch):
     got = S.stream_hourly_counts_watermark(spark, stream(), out, ck, delay="2 hours")
     counts = sorted((r.window_start.hour, r.n_ratings) for r in got.collect())
     assert counts == [(0, 2), (1, 1)]
+
+
+def test_landing_loader_stops_on_malformed_routed_line(spark, scratch):
+    # Made-up landing lines; "12x" is a deliberately malformed movie id.
+    rows = [("ratings.dat", 1, "1::5::4"), ("ratings.dat", 2, "2::12x::3")]
+    landing_dir = os.path.join(scratch, "landing")
+    schema = "file_name string, line_no bigint, value string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing_dir, "f0"))
+    stream = spark.readStream.schema(schema).parquet(landing_dir + "/*")
+    with pytest.raises(Exception, match="malformed ratings line"):
+        stream_landing.load_new_dat_files(spark, stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
