@@ -184,3 +184,22 @@ def test_operators_count_mean_union(spark):
     other = spark.createDataFrame([("x",)], "w string")
     u = tagged_union({"a": df, "b": other})
     assert sorted((r.source, r.k, r.w) for r in u.collect()) == [("a", 1, None), ("a", 1, None), ("a", 2, None), ("b", None, "x")]
+
+
+def test_line_numbers_survive_many_splits(spark, scratch):
+    src = os.path.join(scratch, "big")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"line {i} of a\n" for i in range(1, 5001)))
+    with open(os.path.join(src, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"line {i} of b\n" for i in range(1, 301)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_lines(spark, src)
+        assert lines.rdd.getNumPartitions() > 5
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 5300
+    assert all(r.value == f"line {r.line_no} of {r.file_name[0]}" for r in rows)
