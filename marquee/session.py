@@ -8,6 +8,7 @@ platform; `recommended_conf` lists what to ask for.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,6 +71,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session is one machine: its own temporary folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="marquee-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it to a folder shared by all executors"

@@ -13,11 +13,12 @@ sys.path.insert(0, os.path.join(ROOT, "tests"))
 def spark():
     from marquee.session import build_session
 
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = build_session("local[8]", shuffle_partitions=8, extra_conf=extra)
+    s = build_session("local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
+    # Use the session's shared checkpoint folder; only a session without one gets a fresh
+    # folder of its own.
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
     s.stop()
 
