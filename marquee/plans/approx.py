@@ -15,11 +15,16 @@ from marquee.plans.catalog import latest_movies
 from marquee.sources.tables import read_table
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per movie id in ratings, an estimate of its distinct users (HyperLogLog++ with
-    relative standard deviation `rsd`; small counts are near exact)."""
+def approx_distinct_raters_per_movie(ratings: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per movie id in ratings, an estimate of its distinct users.
+
+    Uses DataSketches HLL sketches with 2^lg_k buckets (relative standard error about
+    1.04 / sqrt(2^lg_k), 1.6% at the default). A sketch starts as a short list of hashed
+    users and only grows to its full bucket array for movies with many raters, so the
+    partial aggregation stays small even with very many movies per task.
+    """
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_raters_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("n_raters_est")
     )
 
 
