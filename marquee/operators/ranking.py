@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marquee.session import checkpoint_root
 
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:
@@ -20,7 +23,15 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank")
     Only the k largest distinct values can reach rank k. They are found from the table of
     distinct values with their multiplicities (one row per value), ranked there, and the
     at most k ranked values are broadcast back to select the rows.
+
+    The ranked values are matched back by equality, so both uses must see the same
+    numbers. A floating-point measure (a mean, say) can differ in its last bits between
+    two evaluations, because Spark merges partial sums in shuffle-fetch order; such an
+    input is checkpointed to the shared folder once and both uses read that copy.
     """
+    if isinstance(df.schema[measure].dataType, (T.DoubleType, T.FloatType)):
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     levels = (
         df.where(F.col(measure).isNotNull())
         .groupBy(measure)

@@ -147,3 +147,22 @@ def test_sessions_split_only_on_gaps_above_limit(spark):
         for r in rater_sessions(ratings.repartition(3)).collect()
     )
     assert got == [(7, 0, 1800, 2), (7, 3601, 3601, 2), (7, 10000, 10000, 1), (8, 5, 5, 1)]
+
+
+def test_best_rated_with_fractional_ratings_keeps_every_winner(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up fractional ratings, spread over many partitions so partial sums merge in
+    # varying order.
+    rows = [(u, m, round(rnd.uniform(0.5, 5.0), 7), None) for m in range(1, 41) for u in range(1, 60)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint").repartition(13)
+    mv = spark.createDataFrame([(m, f"M{m}", "Drama", 1) for m in range(1, 41)], "movie_id bigint, title string, genres string, line_no bigint")
+    got = sorted((r.movie_id, r.rank) for r in movies.best_rated_movies(ratings, mv, k=5, m=1).collect())
+    means = {}
+    for _, m, r, _ in rows:
+        means.setdefault(m, []).append(r)
+    avg = {m: sum(v) / len(v) for m, v in means.items()}
+    order = sorted(avg, key=lambda m: -avg[m])
+    want = sorted((m, 1 + sum(1 for o in avg if avg[o] > avg[m] + 1e-12)) for m in order[:5])
+    assert got == want
