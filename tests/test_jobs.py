@@ -6,20 +6,20 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans import jobs, landing_sql as L
+from marquee.plans import jobs
 from marquee.sources.text import read_lines
 from oracle import assert_same
 
 CASES = {
-    "active_raters_job": (jobs.run_active_raters_job, L.ACTIVE_RATERS_JOB_SQL),
-    "top_raters_job": (jobs.run_top_raters_job, L.TOP_RATERS_JOB_SQL),
-    "zip_age_job": (jobs.run_zip_age_job, L.ZIP_AGE_JOB_SQL),
-    "zip_age_ascending_job": (jobs.run_zip_age_ascending_job, L.ZIP_AGE_ASCENDING_JOB_SQL),
-    "rating_band_job": (jobs.run_rating_band_job, L.RATING_BAND_JOB_SQL),
-    "tagged_input_union": (jobs.run_tagged_input_union, L.TAGGED_INPUT_UNION_SQL),
-    "load_dat_files": (jobs.run_load_dat_files, L.LOAD_DAT_FILES_SQL),
-    "check_dat_lines": (jobs.run_check_dat_lines, L.CHECK_DAT_LINES_SQL),
-    "word_count_job": (jobs.run_word_count_job, L.WORD_COUNT_JOB_SQL),
+    "active_raters_job": (jobs.run_active_raters_job, jobs.ACTIVE_RATERS_JOB_SQL),
+    "top_raters_job": (jobs.run_top_raters_job, jobs.TOP_RATERS_JOB_SQL),
+    "zip_age_job": (jobs.run_zip_age_job, jobs.ZIP_AGE_JOB_SQL),
+    "zip_age_ascending_job": (jobs.run_zip_age_ascending_job, jobs.ZIP_AGE_ASCENDING_JOB_SQL),
+    "rating_band_job": (jobs.run_rating_band_job, jobs.RATING_BAND_JOB_SQL),
+    "tagged_input_union": (jobs.run_tagged_input_union, jobs.TAGGED_INPUT_UNION_SQL),
+    "load_dat_files": (jobs.run_load_dat_files, jobs.LOAD_DAT_FILES_SQL),
+    "check_dat_lines": (jobs.run_check_dat_lines, jobs.CHECK_DAT_LINES_SQL),
+    "word_count_job": (jobs.run_word_count_job, jobs.WORD_COUNT_JOB_SQL),
 }
 
 
