@@ -1,8 +1,9 @@
 """File-writing jobs over an export landing folder or a folder of text files.
 
 Every job reads a line table (file_name, line_no, value), writes its result as text lines
-to a folder that must not exist yet, and returns the written result read back with its
-types. Outputs are sorted by a range-partitioned sort, so even a large result is written
+to a folder that must not exist yet, and returns the result with its types: read back from
+the written lines, or, where the written layout rounds values (the rating band), the exact
+result that was checkpointed before writing. Outputs are sorted by a range-partitioned sort, so even a large result is written
 by many tasks while the part files, taken in name order, stay in report order.
 """
 
