@@ -35,7 +35,9 @@ def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
+    # One offset row per input split: small next to the lines, but it grows with the
+    # input, so adaptive execution decides on its measured size whether to broadcast it.
+    return raw.join(offsets, ["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).alias("line_no"),
         "value",
