@@ -7,3 +7,23 @@ def test_scale_conf_grows_with_input_and_is_capped():
     assert int(small["spark.sql.shuffle.partitions"]) == 20
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert recommended_conf()["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_command_line_runs_a_query(spark, tmp_path):
+    import os
+
+    from marquee.__main__ import main, parse_value
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "out")
+    assert main(["active_raters", folder, out, "n=10"]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    from marquee.plans import raters
+
+    assert got == sorted(tuple(r) for r in raters.run_active_raters(spark, folder, 10).collect())
+    assert parse_value("k", "5") == 5 and parse_value("titles", "A, B") == "A, B"
+    assert main(["genres_by_title_search", folder, str(tmp_path / "g"), "fragments=, The", "fragments=:"]) == 0
+    searched = sorted(r.genre for r in spark.read.parquet(str(tmp_path / "g")).collect())
+    from marquee.plans import catalog
+
+    assert searched == sorted(r.genre for r in catalog.run_genres_by_title_search(spark, folder, [", The", ":"]).collect())
