@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
 import duckdb
 
-VIEWS = ("raters", "movies", "ratings", "text_lines", "landing_lines")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -16,10 +15,10 @@ def data_root() -> str:
 
 def duck(folder: str, sql: str):
     con = duckdb.connect()
-    for v in VIEWS:
-        path = f"{folder}/{v}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {v} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(f"{folder}/*.parquet"):
+        name = os.path.basename(path).removesuffix(".parquet")
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     try:
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
