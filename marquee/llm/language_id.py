@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.text_bytes import utf8
+from marquee.llm.text_bytes import KeyTable, utf8
 from marquee.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -45,35 +45,13 @@ def _grams(data: np.ndarray, starts: np.ndarray, begin: int, end: int) -> np.nda
     return out
 
 
-class _Rows:
-    """Row numbers of sorted keys; a direct table answers most lookups in one step."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        self.keys = keys
-        self.shift = np.uint64(64 - max(8, int(len(keys) * 4).bit_length()))
-        self.table = np.zeros(1 << (64 - int(self.shift)), np.int32)
-        self.table[self._slot(keys)] = np.arange(len(keys))
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = self.table[self._slot(keys)]
-        found = self.keys[rows] == keys
-        rest = np.flatnonzero(~found)
-        if len(rest):
-            again = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
-            rows[rest], found[rest] = again, self.keys[again] == keys[rest]
-        return rows, found
-
-
 class ByteModels:
     """The tabulated code lengths, in bits, of all languages' models."""
 
     def __init__(self, languages: list[str], grams: np.ndarray, counts: np.ndarray) -> None:
         """`counts[i, j]`: how often `grams[i]` occurs in texts of `languages[j]`."""
         self.languages = languages
-        self.levels: list[tuple[_Rows, np.ndarray, _Rows, np.ndarray]] = []
+        self.levels: list[tuple[KeyTable, np.ndarray, KeyTable, np.ndarray]] = []
         shorter = None
         for width in range(1, WIDTH + 1):
             keys, group = np.unique(grams & _last(width), return_inverse=True)
@@ -88,8 +66,8 @@ class ByteModels:
                 bits = -np.log2(seen / (total + kinds)[of])
             below = 8.0 if shorter is None else shorter[1][shorter[0].find(keys & _last(width - 1))[0]]
             bits = np.where(seen > 0, bits, escape[of] + below).astype(np.float32)
-            shorter = _Rows(keys), bits
-            self.levels.append((*shorter, _Rows(contexts), escape.astype(np.float32)))
+            shorter = KeyTable(keys), bits
+            self.levels.append((*shorter, KeyTable(contexts), escape.astype(np.float32)))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """Bits that each language's model needs for the last byte of each gram."""

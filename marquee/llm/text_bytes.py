@@ -48,6 +48,28 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+class KeyTable:
+    """Row numbers of sorted keys; a direct table answers most lookups in one step."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.shift = np.uint64(64 - max(8, int(len(keys) * 4).bit_length()))
+        self.table = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.table[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = self.table[self._slot(keys)]
+        found = self.keys[rows] == keys
+        rest = np.flatnonzero(~found)
+        if len(rest):
+            again = np.minimum(np.searchsorted(self.keys, keys[rest]), len(self.keys) - 1)
+            rows[rest], found[rest] = again, self.keys[again] == keys[rest]
+        return rows, found
+
+
 class WordHasher:
     """64-bit hashes of the words of many texts at once.
 
@@ -80,3 +102,27 @@ class WordHasher:
         np.cumsum(self._values[data] * self._up[:n], out=sums[1:])
         words = mix((sums[ends] - sums[begins]) * self._down[begins])
         return words, np.searchsorted(begins, offsets)
+
+
+_GATHER = 0xD6E8FEB86659FD93
+_BYTES_AT_ONCE = 1 << 22
+
+
+def shingle_sets(texts: pa.Array, n: int, hasher: WordHasher) -> Iterator[np.ndarray]:
+    """For each text its distinct runs of `n` words as sorted 64-bit hashes. A text with fewer
+    words has one run, all its words; one without words has none."""
+    data, offsets = utf8(texts)
+    for start, stop in row_ranges(offsets, _BYTES_AT_ONCE):
+        own = offsets[start : stop + 1]
+        words, first = hasher(data[own[0] : own[-1]], own - own[0])
+        runs = np.zeros(max(0, len(words) - n + 1), np.uint64)
+        for j in range(n):
+            runs = mix(runs * np.uint64(_GATHER) + words[j : j + len(runs)])
+        for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
+            if end - begin >= n:
+                yield np.unique(runs[begin : end - n + 1])
+            else:
+                whole = np.full(min(1, end - begin), end - begin, np.uint64)
+                for word in words[begin:end]:
+                    whole = mix(whole * np.uint64(_GATHER) + word)
+                yield whole
