@@ -22,11 +22,12 @@ from marquee.sources.tables import read_table
 
 TOPIC_BITS = 3
 _PROFILE = 64
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 18
 
 
-def _profiles(texts: pa.Array) -> np.ndarray:
-    """For each text how its words spread over hashed groups; the rows sum to one."""
+def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text how its words spread over hashed groups, in rows that sum to one, and the
+    number of its words."""
     data, offsets = utf8(texts)
     hasher, out = WordHasher(), np.zeros((len(texts), _PROFILE))
     for start, stop in row_ranges(offsets, _BYTES_AT_ONCE):
@@ -35,13 +36,14 @@ def _profiles(texts: pa.Array) -> np.ndarray:
         row = np.repeat(np.arange(stop - start), np.diff(first))
         cell = row * _PROFILE + (words % np.uint64(_PROFILE)).astype(np.int64)
         out[start:stop] = np.bincount(cell, minlength=(stop - start) * _PROFILE).reshape(-1, _PROFILE)
-    return out / np.maximum(1, out.sum(axis=1, keepdims=True))
+    words = out.sum(axis=1)
+    return out / np.maximum(1, words)[:, None], words.astype(np.int64)
 
 
 def _sum_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = batch["lang"].dictionary_encode()
-        profiles, code = _profiles(batch["text"]), codes.indices.to_numpy()
+        profiles, code = _profiles(batch["text"])[0], codes.indices.to_numpy()
         for k, lang in enumerate(codes.dictionary.to_pylist()):
             own = profiles[code == k]
             values = pa.array(own.sum(axis=0)), pa.array(np.arange(_PROFILE))
@@ -49,22 +51,24 @@ def _sum_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
-    """`docs` (text, lang) with a column topic: documents whose word use departs from the mean of
-    their language in the same directions share a topic, from 0 to 7."""
+    """`docs` (text, lang) with columns topic and n_words. Documents whose word use departs from
+    the mean of their language in the same directions share a topic, from 0 to 7."""
     lang = F.coalesce("lang", F.lit(""))
     sums = docs.select(lang.alias("lang"), "text").mapInArrow(_sum_profiles, "lang string, i long, total double, n long")
     means = sums.groupBy("lang", "i").agg((F.sum("total") / F.sum("n")).alias("mean")).toPandas()
     table = {k: g.sort_values("i")["mean"].to_numpy() for k, g in means.groupby("lang")}
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("topic int, n_words long")
     def topic(texts: pa.Array, langs: pa.Array) -> pa.Array:
         directions = np.random.default_rng(7).standard_normal((_PROFILE, TOPIC_BITS))
         usual = np.stack([shared.value[x] for x in langs.to_pylist()])
-        sides = (_profiles(texts) - usual) @ directions > 0
-        return pa.array((sides @ (1 << np.arange(TOPIC_BITS))).astype(np.int32))
+        profiles, words = _profiles(texts)
+        numbers = ((profiles - usual) @ directions > 0) @ (1 << np.arange(TOPIC_BITS))
+        return pa.StructArray.from_arrays([pa.array(numbers.astype(np.int32)), pa.array(words)], names=["topic", "n_words"])
 
-    return docs.withColumn("topic", topic(F.col("text"), lang))
+    described = docs.drop("topic", "n_words").withColumn("_described", topic(F.col("text"), lang))
+    return described.select("*", "_described.*").drop("_described")
 
 
 def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
@@ -112,11 +116,11 @@ def sample_mixture(docs: DataFrame, powers: dict[str, float], share: float = 0.5
 
     `powers` names columns of `docs` and how far each one's shares keep to the natural ones, see
     `tempered_shares`. `share` is that of the tokens to draw. A null in a dimension is a value of
-    its own. Tokens are words; texts without any have one. The same document is always drawn again
-    with the same seed. `docs` needs doc_id and text."""
+    its own. Tokens are counted by the column n_words; a document without any counts as one. The
+    same document is always drawn again with the same seed. `docs` needs doc_id and n_words."""
     spark = docs.sparkSession
     keys = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in powers}
-    tokens = F.greatest(F.lit(1), F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(1))).cast("long")
+    tokens = F.greatest(F.lit(1), F.col("n_words"))
     cells = docs.select(*(key.alias(name) for name, key in keys.items()), tokens.alias("tokens"))
     cells = cells.groupBy(*powers).agg(F.sum("tokens").alias("tokens")).checkpoint()
     weighted = raked_weights(cells, {name: tempered_shares(cells, name, power) for name, power in powers.items()})

@@ -105,7 +105,7 @@ class WordHasher:
 
 
 _GATHER = 0xD6E8FEB86659FD93
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, n: int, hasher: WordHasher) -> Iterator[np.ndarray]:
