@@ -8,14 +8,17 @@ exact:
 2. Two sets can only be similar enough if they meet in their first few n-grams, under one order
    for all documents; the sets' sizes say in how many. Common n-grams come last in that order, so
    documents that merely share a passage rarely meet.
-3. Documents that meet in an n-gram go to the group of the smallest document that has it. A group
-   is multiplied in blocks. It returns which documents are linked, not the pairs, so the number
-   of rows stays that of its documents.
+3. Documents that meet in an n-gram go to the group of the smallest document that has it. Their
+   first n-grams already rule most pairs out, before any text moves. The rest of a group is
+   multiplied in blocks. It returns which documents are linked, not the pairs, so the number of
+   rows stays that of its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.prefilter import probably_in
 from marquee.llm.text_bytes import KeyTable, WordHasher, mix, shingle_sets
 from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
@@ -33,15 +37,19 @@ number of n-grams in a document, divided by this, can be, whatever the number of
 
 _LEAST_COMMON = 4
 _COLUMNS = 4096
+_GROUP = ["centre", "i", "j"]
 
 
 def _count_common(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         sets = list(shingle_sets(batch["text"], words, hasher))
-        grams, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-        common = n >= max(_LEAST_COMMON, COMMON_SHARE * len(sets))
-        yield pa.record_batch([pa.array(grams[common].view(np.int64)), pa.array(n[common].astype(np.int64))], ["gram", "n"])
+        grams = np.concatenate([np.zeros(0, np.uint64), *sets])
+        grams.sort()
+        others = max(_LEAST_COMMON, int(np.ceil(COMMON_SHARE * len(sets)))) - 1
+        common = np.unique(grams[others:][grams[others:] == grams[: max(0, len(grams) - others)]])
+        n = np.searchsorted(grams, common, "right") - np.searchsorted(grams, common)
+        yield pa.record_batch([pa.array(common.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
 def _common_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,29 +61,34 @@ def _common_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], table["n"].to_numpy(np.int64)[order]
 
 
-def _prefix(grams: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams in which a similar set must meet this one."""
-    n = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-    rare = grams[rank == 0]
-    if len(rare) >= n:
-        return rare[:n]
-    return grams[np.argsort(rank, kind="stable")[:n]]
+def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The n-grams as keys in the order of all documents: by hash, common ones last and the most
+    common at the very end. `common` has their number of documents, 0 for all others."""
+    late = np.minimum(common, (1 << 20) - 1).astype(np.uint64) << np.uint64(43)
+    return np.sort(np.where(common > 0, np.uint64(1 << 63) | late | (grams >> np.uint64(21)), grams >> np.uint64(1)))
+
+
+def _prefix_length(n: int, percent: int) -> int:
+    """How many of the first n-grams must hold one of any similar set."""
+    return n - -(-percent * n // 100) + 1 if n else 0
 
 
 def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, (keys, counts) = WordHasher(), common.value
     table = KeyTable(keys) if len(keys) else None
     for batch in batches:
-        sizes, a, b, prefixes = [], [], [], []
+        sizes, a, b, prefixes, heads = [], [], [], [], []
         for grams in shingle_sets(batch["text"], words, hasher):
-            rank = np.zeros(len(grams), np.int64)
+            known = np.zeros(len(grams), np.int64)
             if table is not None and len(grams):
                 row, found = table.find(grams)
-                rank[found] = counts[row[found]]
+                known[found] = counts[row[found]]
             sizes.append(len(grams))
             a.append(np.bitwise_xor.reduce(mix(grams)))
             b.append(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            prefixes.append(_prefix(grams, rank, percent).view(np.int64))
+            prefix = _ordered(grams, known)[: _prefix_length(len(grams), percent)]
+            prefixes.append(prefix.view(np.int64))
+            heads.append(np.unique(prefix >> np.uint64(32)).astype(np.uint32).tobytes())
         ends = np.cumsum([0, *map(len, prefixes)])
         flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         columns = [
@@ -84,8 +97,9 @@ def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch
             pa.array(np.array(a, np.uint64).view(np.int64)),
             pa.array(np.array(b, np.uint64).view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+            pa.array(heads, pa.binary()),
         ]
-        yield pa.record_batch(columns, ["doc_id", "n", "a", "b", "prefix"])
+        yield pa.record_batch(columns, ["doc_id", "n", "a", "b", "prefix", "heads"])
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -107,6 +121,24 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _may_link(sizes: np.ndarray, heads: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which documents of a group could be linked to another one, by the upper halves of their
+    first keys.
+
+    Below the smaller of two sets' last halves both sets are known in full. What differs there
+    differs in the whole sets, and similar sets can only differ in so many n-grams."""
+    ordered = np.sort(sizes)
+    if not (100 * ordered[:-1] >= percent * ordered[1:]).any():
+        return np.zeros(len(sizes), bool)
+    shared, last = _overlaps(heads), np.array([h[-1] for h in heads])
+    known = np.stack([np.minimum(np.searchsorted(h, last), len(h) - 1) for h in heads])
+    total = sizes[:, None] + sizes
+    possible = (known + known.T - 2 * shared) * (100 + percent) <= (100 - percent) * total
+    possible &= (shared > 0) & (100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes))
+    np.fill_diagonal(possible, False)
+    return possible.any(axis=1)
+
+
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents with links in the group, and the smallest document reachable by them."""
     order = np.argsort(ids, kind="stable")
@@ -127,25 +159,41 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.n
     return ids[moved], ids[label[moved]]
 
 
-def _link_groups(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each group; the rows of a group follow one another."""
-    hasher, group, ids, sets = WordHasher(), None, [], []
+def _groups(rows: Iterator[tuple]) -> Iterator[tuple[tuple, list, list]]:
+    """Groups of two documents or more from (group, doc_id, value) rows, in which the rows of a
+    group follow one another."""
+    for group, members in groupby(rows, key=itemgetter(0)):
+        _, ids, values = zip(*members)
+        if len(ids) > 1:
+            yield group, list(ids), list(values)
 
-    def linked() -> pa.RecordBatch:
-        u, v = _linked(np.array(ids, np.int64), sets, percent)
-        return pa.record_batch([pa.array(u), pa.array(v)], ["u", "v"])
 
-    for batch in batches:
-        keys = zip(*(batch[k].to_pylist() for k in ("centre", "i", "j")))
-        for key, doc, grams in zip(keys, batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words, hasher)):
-            if key != group:
-                if len(ids) > 1:
-                    yield linked()
-                group, ids, sets = key, [], []
-            ids.append(doc)
-            sets.append(grams)
-    if len(ids) > 1:
-        yield linked()
+def _group_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
+    return zip(*(batch[k].to_pylist() for k in _GROUP))
+
+
+def _filter_groups(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            heads = (np.frombuffer(h, np.uint32) for h in batch["heads"].to_pylist())
+            yield from zip(_group_keys(batch), batch["doc_id"].to_pylist(), zip(batch["n"].to_pylist(), heads))
+
+    for group, ids, values in _groups(rows()):
+        sizes, heads = zip(*values)
+        kept = np.array(ids)[_may_link(np.array(sizes), list(heads), percent)]
+        if len(kept):
+            yield pa.record_batch([*(pa.array([k] * len(kept)) for k in group), pa.array(kept)], [*_GROUP, "doc_id"])
+
+
+def _link_groups(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    rows = (
+        row
+        for batch in batches
+        for row in zip(_group_keys(batch), batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words, hasher))
+    )
+    for _, ids, sets in _groups(rows):
+        yield pa.record_batch([pa.array(x) for x in _linked(np.array(ids), sets, percent)], ["u", "v"])
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 1024) -> DataFrame:
@@ -161,25 +209,35 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = spark.sparkContext.broadcast(_common_grams(docs, words))
-    schema = "doc_id long, n long, a long, b long, prefix array<long>"
+    schema = "doc_id long, n long, a long, b long, prefix array<long>, heads binary"
     described = docs.mapInArrow(lambda b: _describe(words, percent, common, b), schema).checkpoint()
 
     whole = ["n", "a", "b"]
     distinct = described.where("n > 0").groupBy(*whole).agg(F.min("doc_id").alias("doc_id"))
     first = described.join(distinct.select("doc_id", *whole), ["doc_id", *whole], "left_semi")
-    met = first.select("doc_id", F.explode("prefix").alias("gram"))
-    lists = met.groupBy("gram").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("last > centre")
-    members = met.join(lists.hint("rebalance"), "gram").select("centre", "doc_id").distinct().checkpoint()
+    # Similar sets have sizes in the same band or in neighbouring ones.
+    band = F.least(F.lit(62), F.floor(F.log("n") / F.log(F.lit(100 / min(percent, 99))))).cast("int")
+    met = first.select("doc_id", band.alias("band"), F.explode("prefix").alias("gram"))
+    lists = met.groupBy("gram").agg(
+        F.min("doc_id").alias("centre"), F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, band))").alias("bands")
+    )
+    lists = lists.where("size > 1").hint("rebalance")
+    same_band = F.expr("size > bit_count(bands)")
+    next_band = F.expr("bands & (shiftleft(2L, band) | shiftrightunsigned(shiftleft(1L, band), 1)) != 0")
+    members = met.join(lists, "gram").where(same_band | next_band).select("centre", "doc_id").distinct().checkpoint()
 
     # A large group is dealt into blocks, and each two blocks meet in a task of their own.
-    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     dealt = members.join(blocks.hint("rebalance"), "centre").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
-    dealt = dealt.select("centre", "doc_id", "own", "blocks", other.alias("other")).where("blocks = 1 OR own != other")
-    group = dealt.select(
-        "centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
-    texts = docs.join(group, "doc_id").repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j")
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("blocks = 1 OR own != other")
+    dealt = dealt.select("centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    heads = dealt.join(described.select("doc_id", "n", "heads"), "doc_id")
+    heads = heads.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+    schema = "centre long, i long, j long, doc_id long"
+    close = heads.mapInArrow(lambda b: _filter_groups(percent, b), schema).checkpoint()
+
+    texts = probably_in(docs, close, "doc_id").join(close, "doc_id")
+    texts = texts.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
     links = texts.mapInArrow(lambda b: _link_groups(words, percent, b), "u long, v long")
 
     components = connected_components(links)

@@ -23,7 +23,7 @@ from marquee.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (3, 4, 5, 6)
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _CACHED_WORDS = 1 << 20
 
 
