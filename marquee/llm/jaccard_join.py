@@ -217,14 +217,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     first = described.join(distinct.select("doc_id", *whole), ["doc_id", *whole], "left_semi")
     # Similar sets have sizes in the same band or in neighbouring ones.
     band = F.least(F.lit(62), F.floor(F.log("n") / F.log(F.lit(100 / min(percent, 99))))).cast("int")
-    met = first.select("doc_id", band.alias("band"), F.explode("prefix").alias("gram"))
+    met = first.select("doc_id", "n", band.alias("band"), F.posexplode("prefix").alias("place", "gram"))
     lists = met.groupBy("gram").agg(
-        F.min("doc_id").alias("centre"), F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, band))").alias("bands")
+        F.min("doc_id").alias("centre"), F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, band))").alias("bands"),
+        F.sum("place").alias("before"), F.sum("n").alias("total"), F.min("n").alias("least"), F.max("n").alias("most"),
     )
-    lists = lists.where("size > 1").hint("rebalance")
+    # Two documents that first meet here differ in all n-grams before; that alone can be too much.
+    close = f"100 * least >= {percent} * most AND {100 + percent} * before <= {100 - percent} * total"
+    lists = lists.where(f"size > 2 OR size = 2 AND {close}").select("gram", "centre", "size", "bands").hint("rebalance")
     same_band = F.expr("size > bit_count(bands)")
     next_band = F.expr("bands & (shiftleft(2L, band) | shiftrightunsigned(shiftleft(1L, band), 1)) != 0")
-    members = met.join(lists, "gram").where(same_band | next_band).select("centre", "doc_id").distinct().checkpoint()
+    members = met.select("doc_id", "band", "gram").join(lists, "gram").where(same_band | next_band).select("centre", "doc_id").distinct().checkpoint()
 
     # A large group is dealt into blocks, and each two blocks meet in a task of their own.
     blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
