@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
 # A blank line is empty or holds only spaces and tabs.
-BLANK_PATTERN = r"^[ \t]*$"
+BLANK_PATTERN = r"^[ \t]*\z"
 
 
 def tokens(value: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import genre_list
+from marquee.operators import lookup
 from marquee.plans.catalog import latest_movies
 from marquee.sources.tables import read_table
 
@@ -36,8 +37,7 @@ def approx_median_rating_per_genre(
     most 1/accuracy of that number."""
     genres = latest_movies(movies, ["genres"]).select("movie_id", genre_list("genres").alias("_genres"))
     return (
-        ratings.select("movie_id", "rating")
-        .join(genres, "movie_id")
+        lookup(ratings.select("movie_id", "rating"), genres, "movie_id", "inner")
         .select(F.explode("_genres").alias("genre"), "rating")
         .groupBy("genre")
         .agg(
@@ -49,9 +49,12 @@ def approx_median_rating_per_genre(
 
 def sampled_rating_mean(ratings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """One row: the number of rows kept by independent Bernoulli sampling with probability
-    `fraction`, and their mean rating. The same seed over the same input files gives the
-    same sample."""
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed).agg(
+    `fraction`, and their mean rating. `ratings` is read from files: a row's file name, its
+    place in the file and the seed decide, so the sample doesn't depend on how the files are
+    split into partitions."""
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = F.pmod(place, F.lit(1 << 52)) < int(fraction * (1 << 52))
+    return ratings.where(drawn).agg(
         F.count(F.lit(1)).alias("n_sampled"), F.avg("rating").alias("mean_rating")
     )
 

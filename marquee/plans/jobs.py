@@ -20,7 +20,7 @@ from marquee.operators import bottom_k, current_rows, restrict_to, top_k_with_ti
 from marquee.plans import catalog, raters as rater_plans, words, zips
 from marquee.session import checkpoint_root, new_folder
 from marquee.sources import landing
-from marquee.sources.paths import is_complete_output, require_absent
+from marquee.sources.paths import is_complete_output, list_dirs, require_absent
 from marquee.sources.sinks import read_key_values, tab_line, write_lines, write_report
 from marquee.sources.tables import read_table
 
@@ -63,6 +63,8 @@ def top_raters_job(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
     )
     profile = current_rows(ordered_users, "user_id", "_order", ["age", "gender"])
     result = winners.join(profile, "user_id", "left").select("user_id", "age", "gender", "n_ratings")
+    checkpoint_root(spark)
+    result = result.checkpoint()
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     line = F.concat(
         text("user_id"), F.lit(" "), text("age"), F.lit("\t\t"), text("gender"), F.lit(" \t"), text("n_ratings")
@@ -70,20 +72,7 @@ def top_raters_job(lines: DataFrame, out: str, k: int = 10) -> DataFrame:
     write_report(
         result, out, line, [F.col("n_ratings").desc(), F.col("user_id").cast("string")], TOP_RATERS_HEADER
     )
-    return _read_top_raters_report(spark, out)
-
-
-def _read_top_raters_report(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.text(path).where(F.col("value") != TOP_RATERS_HEADER)
-    parts = F.split(F.col("value"), "\t", -1)
-    head = F.split(F.get(parts, 0), " ", 2)
-    blank_null = lambda c: F.when(c != "", c)
-    return raw.select(
-        F.get(head, 0).cast("bigint").alias("user_id"),
-        blank_null(F.get(head, 1)).cast("int").alias("age"),
-        blank_null(F.regexp_replace(F.get(parts, 2), " $", "")).alias("gender"),
-        F.get(parts, 3).cast("bigint").alias("n_ratings"),
-    )
+    return result
 
 
 # --- genres of titles ------------------------------------------------------------------
@@ -160,12 +149,18 @@ def zip_age_ascending_job(lines: DataFrame, stage1: str, out: str, k: int = 10)
 
 def zip_age_restart(raters: DataFrame, stage1: str, out: str, k: int = 105) -> DataFrame:
     """Rerun of the two-stage zip job: a complete stage-1 folder from an earlier run is
-    reused as it is; without one, stage 1 runs first. The report goes to a new folder."""
+    reused as it is; without one, stage 1 runs first. Where a stopped run left an unfinished
+    folder, stage 1 goes to a new one beside it. The report goes to a new folder."""
     spark = raters.sparkSession
     require_absent(spark, out)
-    if not is_complete_output(spark, stage1):
-        write_zip_means(raters, stage1)
-    return _zip_report(read_zip_means(spark, stage1), out, k, descending=True)
+    parent, name = stage1.rstrip("/").rsplit("/", 1)
+    again = f"{name}-again-"
+    written = [f"{parent}/{d}" for d in sorted(list_dirs(spark, parent)) if d == name or d.startswith(again)]
+    means = next((path for path in written if is_complete_output(spark, path)), None)
+    if means is None:
+        means = f"{parent}/{again}{uuid.uuid4().hex[:8]}" if written else stage1
+        write_zip_means(raters, means)
+    return _zip_report(read_zip_means(spark, means), out, k, descending=True)
 
 
 # --- rating band -----------------------------------------------------------------------

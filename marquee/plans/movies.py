@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import element_contains_any, genre_list
-from marquee.operators import current_rows, restrict_to, top_k_with_ties
+from marquee.operators import current_rows, lookup, restrict_to, top_k_with_ties
 from marquee.plans.catalog import CURRENT_MOVIES_SQL, GENRES_SQL_EXPR, latest_movies
 from marquee.plans.raters import latest_raters
 from marquee.sources.tables import read_table
@@ -94,8 +94,7 @@ def enriched_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) -
     title and genres (nulls when missing). Row count equals that of ratings."""
     users = latest_raters(raters, ["gender", "age", "zip"])
     return (
-        ratings.join(users, "user_id", "left")
-        .join(latest_movies(movies), "movie_id", "left")
+        lookup(lookup(ratings, users, "user_id"), latest_movies(movies), "movie_id")
         .select("user_id", "movie_id", "rating", "ts", "gender", "age", "zip", "title", "genres")
     )
 
@@ -166,7 +165,7 @@ def cohort_genre_means(ratings: DataFrame, raters: DataFrame, movies: DataFrame)
     """
     users = latest_raters(raters, ["gender", "age"])
     per_group_movie = (
-        ratings.join(users, "user_id")
+        lookup(ratings, users, "user_id", "inner")
         .groupBy("gender", "age", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     )
@@ -240,8 +239,7 @@ def rater_genre_preferences(ratings: DataFrame, movies: DataFrame, m: int = 5) -
     # Ratings meet the (small, per-movie) genre table first and are reduced once per
     # (user, genre), partially in every task: a single shuffle.
     per_genre = (
-        ratings.select("user_id", "movie_id", "rating")
-        .join(_current_genres(movies), "movie_id")
+        lookup(ratings.select("user_id", "movie_id", "rating"), _current_genres(movies), "movie_id", "inner")
         .groupBy("user_id", "genre")
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
         .where(F.col("n_ratings") >= m)
@@ -347,7 +345,7 @@ def gender_rating_gap(
     users = latest_raters(raters, ["gender"]).where(F.col("gender").isin("M", "F"))
     is_m = F.col("gender") == "M"
     per_movie = (
-        ratings.join(users, "user_id")
+        lookup(ratings, users, "user_id", "inner")
         .groupBy("movie_id")
         .agg(
             F.count(F.when(is_m, 1)).alias("n_male"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import lookup
 from marquee.sources.tables import read_table
 
 
@@ -13,7 +14,7 @@ def orphan_ratings(ratings: DataFrame, raters: DataFrame, movies: DataFrame) ->
     movies row; `missing` says which: 'user', 'movie' or 'both'."""
     users = raters.select("user_id").distinct().withColumn("_has_user", F.lit(True))
     titles = movies.select("movie_id").distinct().withColumn("_has_movie", F.lit(True))
-    joined = ratings.join(users, "user_id", "left").join(titles, "movie_id", "left")
+    joined = lookup(lookup(ratings, users, "user_id"), titles, "movie_id")
     no_user = F.col("_has_user").isNull()
     no_movie = F.col("_has_movie").isNull()
     return joined.where(no_user | no_movie).select(

@@ -69,10 +69,10 @@ SELECT word, n, rank FROM (
 
 
 def word_line_frequency(lines: DataFrame) -> DataFrame:
-    """Per token: distinct lines and distinct files containing it."""
+    """Per token: lines and distinct files containing it. (file_name, line_no) is unique."""
     per_line = lines.select(
         "file_name", "line_no", F.explode(F.array_distinct(tokens("value"))).alias("word")
-    ).distinct()
+    )
     per_file = per_line.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("_lines"))
     return per_file.groupBy("word").agg(
         F.sum("_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_files")

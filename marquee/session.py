@@ -71,7 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         # A local session is one machine: its own temporary folder is shared by all tasks.
         root = tempfile.mkdtemp(prefix="marquee-")
     if not root:
@@ -92,17 +92,15 @@ def scale_conf(
     input_bytes: int,
     total_cores: int,
     target_partition_bytes: int = 512 * 1024 * 1024,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Partition settings for a given input size on a given cluster.
 
     Shuffle partitions start at about one per `target_partition_bytes` of input (at least
-    two per core, at most `max_partitions`); adaptive execution then merges small ones and
+    two per core); adaptive execution then merges small ones and
     splits skewed ones at runtime. Scan splits are sized the same way, so a task reads and
     shuffles amounts that fit in executor memory at any scale.
     """
     n = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
-    n = min(n, max_partitions)
     size = f"{target_partition_bytes // (1024 * 1024)}MB"
     return {
         "spark.sql.shuffle.partitions": str(n),

@@ -30,8 +30,8 @@ FIELDS = {
 
 # Field formats: identifiers and timestamps are decimal digits (leading zeros allowed),
 # ages are integers, ratings are decimal numbers.
-DIGITS = r"^[0-9]+$"
-DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 FORMATS = {
     "user_id": ("bigint", DIGITS),
     "movie_id": ("bigint", DIGITS),
@@ -41,7 +41,7 @@ FORMATS = {
 }
 # Digit strings this short (after leading zeros) always fit the integer type, so only
 # longer ones need a checked conversion, which is slow when it fails.
-SAFE_DIGITS = {"bigint": r"^0*[0-9]{1,18}$", "int": r"^0*[0-9]{1,9}$"}
+SAFE_DIGITS = {"bigint": r"^0*[0-9]{1,18}\z", "int": r"^0*[0-9]{1,9}\z"}
 
 
 def fits(piece: Column, cast_type: str) -> Column:
@@ -101,14 +101,17 @@ def parse(lines: DataFrame, kind: str, needs: Sequence[str] | None = None) -> Da
     """Typed rows (file_name, line_no, <fields of kind>) of the routed lines of `kind`.
 
     Every needed field must be present and well formed, or the job fails; a missing
-    optional field is null. The check is a filter, so it cannot be pruned away with the
+    optional field is null. Where `needs` isn't given, all fields are loaded, and an optional one
+    must be well formed if it is present. The check is a filter, so it cannot be pruned away with the
     columns a later step does not use.
     """
-    needs = LOAD_NEEDS[kind] if needs is None else needs
     fields = FIELDS[kind]
+    optional = [] if needs is not None else [n for n in fields if n not in LOAD_NEEDS[kind]]
+    needs = LOAD_NEEDS[kind] if needs is None else needs
     rows = routed(lines, kind)
     pieces = {name: F.get(F.col("_fields"), i) for i, name in enumerate(fields)}
     problems = [pieces[n].isNull() | ~_field_ok(n, pieces[n]) for n in needs]
+    problems += [pieces[n].isNotNull() & ~_field_ok(n, pieces[n]) for n in optional]
     if problems:
         bad = problems[0]
         for p in problems[1:]:

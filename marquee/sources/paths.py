@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished: the folder holds its `_SUCCESS` marker."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

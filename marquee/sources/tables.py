@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.paths import is_file
+
 TABLE_NAMES = ("raters", "movies", "ratings", "text_lines", "landing_lines")
 
 
@@ -38,7 +40,7 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path)
         )

@@ -22,9 +22,9 @@ def _load_batch(out: str):
                 write_batch_once(rows, f"{out}/{kind}/{BATCH_COLUMN}={batch_id}")
             report = (
                 batch.select("file_name", landing.kind_of("file_name").alias("kind"), "value")
-                .where(F.col("kind").isNotNull() & ~landing.is_blank("value"))
+                .where(F.col("kind").isNotNull())
                 .groupBy("file_name", "kind")
-                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .agg(F.count_if(~landing.is_blank("value")).alias("n_rows"))
             )
             write_batch_once(report, f"{out}/files/{BATCH_COLUMN}={batch_id}")
         finally:
@@ -62,14 +62,14 @@ def loaded_files(spark: SparkSession, out: str) -> DataFrame:
 
 def run_load_new_dat_files(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     folders = StreamFolders.under(work) if work else StreamFolders.fresh(spark, "landing-loader")
-    lines = read_table_stream(spark, folder, "landing_lines", max_files_per_trigger=1)
+    lines = read_table_stream(spark, folder, "landing_lines")
     return load_new_dat_files(spark, lines, folders.log, folders.checkpoint)
 
 
 LOAD_NEW_DAT_FILES_SQL = """
-SELECT file_name, kind, count(*) AS n_rows
+SELECT file_name, kind, count(*) FILTER (NOT regexp_matches(value, '^[ \\t]*$')) AS n_rows
 FROM (SELECT *, CASE WHEN contains(file_name, 'users.dat') THEN 'users'
        WHEN contains(file_name, 'movies.dat') THEN 'movies'
        WHEN contains(file_name, 'ratings.dat') THEN 'ratings' END AS kind FROM landing_lines)
-WHERE kind IS NOT NULL AND NOT regexp_matches(value, '^[ \\t]*$') GROUP BY file_name, kind
+WHERE kind IS NOT NULL GROUP BY file_name, kind
 """

@@ -24,4 +24,4 @@ def stream_word_count(spark: SparkSession, lines: DataFrame, folders: StreamFold
 
 def run_stream_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     folders = StreamFolders.under(work) if work else StreamFolders.fresh(spark, "stream-word-count")
-    return stream_word_count(spark, read_table_stream(spark, folder, "text_lines", max_files_per_trigger=1), folders)
+    return stream_word_count(spark, read_table_stream(spark, folder, "text_lines"), folders)

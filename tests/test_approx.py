@@ -83,3 +83,15 @@ def test_heavy_hitters(spark, scale):
             assert w in got and abs(got[w] - n) <= eps * total
         if n < (phi - eps) * total:
             assert w not in got
+
+
+def test_sample_does_not_depend_on_partitions(spark, scratch):
+    rows = spark.range(20000).selectExpr("id AS user_id", "1L AS movie_id", "double(id % 5 + 1) AS rating", "id AS ts")
+    rows.coalesce(1).write.option("parquet.block.size", 20000).parquet(f"{scratch}/ratings.parquet")
+    found = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("10k", "100m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(approx.run_sampled_rating_mean(spark, scratch, 0.1, seed=3).first())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1] and 1800 < found[0].n_sampled < 2200

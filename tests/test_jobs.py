@@ -203,3 +203,29 @@ def test_line_numbers_survive_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 5300
     assert all(r.value == f"line {r.line_no} of {r.file_name[0]}" for r in rows)
+
+
+def test_zip_restart_after_a_stop_in_stage_one(spark, scratch):
+    raters = spark.createDataFrame(
+        [(1, "M", 25, "1", "00501", 1), (2, "F", 35, "1", "10001", 2)],
+        "user_id bigint, gender string, age int, occupation string, zip string, line_no bigint",
+    )
+    stage1 = f"{scratch}/means"
+    os.makedirs(f"{stage1}/_temporary")  # what a stopped write leaves
+    first = jobs.zip_age_restart(raters, stage1, f"{scratch}/a").collect()
+    assert [(r.zip, r.avg_age) for r in sorted(first, key=lambda r: r.position)] == [("10001", 35.0), ("00501", 25.0)]
+    # The complete folder beside it is used again, whatever the raters are now.
+    assert jobs.zip_age_restart(raters.limit(0), stage1, f"{scratch}/b").count() == 2
+
+
+@pytest.mark.parametrize("value", ["1::2::4\r", "1::2\u0085::4", "1::2::4::x9"])
+def test_malformed_fields_stop_loading(spark, scratch, value):
+    lines = spark.createDataFrame([("ratings.dat", 1, value)], "file_name string, line_no bigint, value string")
+    with pytest.raises(Exception, match="malformed ratings line"):
+        jobs.load_dat_files(lines, f"{scratch}/out")
+
+
+def test_top_raters_job_keeps_an_empty_gender(spark, scratch):
+    rows = [("users.dat", 1, "7::::25::1::00501"), ("ratings.dat", 1, "7::1::5")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    assert jobs.top_raters_job(lines, f"{scratch}/out").first().gender == ""
