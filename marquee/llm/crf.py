@@ -60,9 +60,13 @@ class Chain:
         steps, forward, backward = self.messages(weights, first)
         both = forward * backward
         marginal = both / both.sum(axis=0)
-        pairs = forward[[0, 0, 1, 1], :-1] * steps[:, 1:] * backward[[0, 1, 0, 1], 1:]
-        pairs *= ~first[1:] / pairs.sum(axis=0)
-        return marginal[1], pairs.sum(axis=1).reshape(2, 2), marginal[:, first].sum(axis=1)
+        pairs = steps[:, 1:]
+        for i in (0, 1):
+            for j in (0, 1):
+                pairs[2 * i + j] *= forward[i, :-1]
+                pairs[2 * i + j] *= backward[j, 1:]
+        inside = ~first[1:] / pairs.sum(axis=0)
+        return marginal[1], (pairs @ inside).reshape(2, 2), marginal[:, first].sum(axis=1)
 
 
 def _scan(cut: np.ndarray) -> np.ndarray:

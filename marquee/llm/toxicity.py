@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.crf import Chain
+from marquee.llm.text_bytes import mix
 from marquee.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (3, 4, 5, 6)
 _TOKENS_AT_ONCE = 1 << 18
-_CACHED_WORDS = 1 << 20
+_CHARS_AT_ONCE = 1 << 20
+_CACHED_WORDS = 1 << 18
 
 
 def _features(word: str) -> list[str]:
@@ -136,10 +138,22 @@ class ToxicityModel:
 
     def __call__(self, texts: Iterable[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         """Scores of whole texts, and the character spans of their toxic tokens."""
-        texts = [t or "" for t in texts]
-        found, places = self._tagged([WORD.findall(t.lower()) for t in texts])
-        score = 1 / (1 + np.exp(-np.clip(found @ self.curve, -30, 30)))
-        return score, [_offsets(t, at) if len(at) else [] for t, at in zip(texts, places)]
+        scores, spans, waiting, size = [np.zeros(0)], [], [], 0
+
+        def flush() -> None:
+            found, places = self._tagged([WORD.findall(t.lower()) for t in waiting])
+            scores.append(1 / (1 + np.exp(-np.clip(found @ self.curve, -30, 30))))
+            spans.extend(_offsets(t, at) if len(at) else [] for t, at in zip(waiting, places))
+            waiting.clear()
+
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= _CHARS_AT_ONCE:
+                flush()
+                size = 0
+        flush()
+        return np.concatenate(scores), spans
 
 
 def _evident(tokens, doc, feature, word, toxic, n_features) -> np.ndarray:
@@ -150,10 +164,12 @@ def _evident(tokens, doc, feature, word, toxic, n_features) -> np.ndarray:
     if not len(tokens):
         return np.zeros(0, bool)
     n_words = tokens.max() + 1
-    around = np.roll(tokens, 1) * n_words + np.roll(tokens, -1)
-    places = np.unique(np.stack([tokens, around, toxic[doc]]), axis=1)
+    place = mix(mix(np.roll(tokens, 1).astype(np.uint64)) + np.roll(tokens, -1).astype(np.uint64))
+    place = mix(place + tokens.astype(np.uint64)) ^ toxic[doc].astype(np.uint64)
+    once = np.unique(place, return_index=True)[1]
+    places = tokens[once], toxic[doc[once]]
     ends = np.searchsorted(word, np.arange(n_words + 1))
-    per_word = [np.bincount(places[0][places[2] == label], minlength=n_words) for label in (1, 0)]
+    per_word = [np.bincount(places[0][places[1] == label], minlength=n_words) for label in (1, 0)]
     a, b = (np.bincount(feature, n[word], minlength=n_features) for n in per_word)
     own = per_word[0] * per_word[1].sum() > per_word[1] * per_word[0].sum()
     share = a[feature[ends[:-1]]].sum() / (a + b)[feature[ends[:-1]]].sum()
@@ -213,7 +229,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
 
     @F.arrow_udf("score double, spans array<struct<start: int, end: int>>")
     def scored(texts: pa.Array) -> pa.Array:
-        score, spans = shared.value(texts.to_pylist())
+        score, spans = shared.value(t.as_py() for t in texts)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         listed = pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], kind)
         return pa.StructArray.from_arrays([pa.array(score), listed], names=["score", "spans"])
