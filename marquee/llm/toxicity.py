@@ -11,7 +11,7 @@ share of the text make up the document's score, weighed on the labelled document
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from marquee.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (3, 4, 5, 6)
-_TOKENS_AT_ONCE = 1 << 18
+_TOKENS_AT_ONCE = 1 << 17
 _CHARS_AT_ONCE = 1 << 20
 _CACHED_WORDS = 1 << 18
 
@@ -52,10 +52,13 @@ class ToxicityModel:
     into the text's score."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, sweeps: int = 40) -> None:
-        words = [WORD.findall(t.lower()) for t in texts]
-        lengths = np.array([len(w) for w in words])
         vocabulary: dict[str, int] = {}
-        tokens = np.array([vocabulary.setdefault(w, len(vocabulary)) for doc in words for w in doc], np.int64)
+        numbered = [
+            np.array([vocabulary.setdefault(w, len(vocabulary)) for w in WORD.findall(t.lower())], np.int32) for t in texts
+        ]
+        lengths = np.array([len(doc) for doc in numbered], np.int64)
+        tokens = np.concatenate([np.zeros(0, np.int32), *numbered])
+        del numbered
         names: dict[str, int] = {}
         listed = [[names.setdefault(f, len(names)) for f in _features(w)] for w in vocabulary]
         feature = np.array([f for fs in listed for f in fs], np.int64)
@@ -70,15 +73,18 @@ class ToxicityModel:
         self.chain = Chain()
         weights, self.other = np.zeros(len(names)), -3.0
         if len(tokens):
-            weights = self._train(tokens, first, labels, feature, word, len(names), len(vocabulary), sweeps)
+            cuts = np.cumsum([lengths[rows].sum() for rows in _grouped(lengths)])
+            weights = self._train(tokens, first, labels, feature, word, len(names), len(vocabulary), sweeps, cuts)
         kept = np.flatnonzero(np.abs(weights) > 1e-3)
         spelled = list(names)
         self.features = {spelled[i]: float(weights[i]) for i in kept}
         self.curve = np.array([-3.0, 1.0, 0.0, 0.0])
-        self._calibrate(self._tagged(words)[0], toxic)
+        del vocabulary, names, listed, spelled, tokens, doc, labels, first
+        self._calibrate(np.concatenate([np.zeros((0, 4)), *(found for _, found, _ in self._read(texts))]), toxic)
 
-    def _train(self, tokens, first, labels, feature, word, n_features, n_words, sweeps) -> np.ndarray:
-        """Gradient ascent on the likelihood of the token labels, a step size for each weight."""
+    def _train(self, tokens, first, labels, feature, word, n_features, n_words, sweeps, cuts) -> np.ndarray:
+        """Gradient ascent on the likelihood of the token labels, a step size for each weight.
+        `cuts` are the ends of the groups of whole texts that the chain takes at a time."""
         labels_in_moves = np.zeros((2, 2))
         state = labels.astype(int)
         np.add.at(labels_in_moves, (state[:-1][~first[1:]], state[1:][~first[1:]]), 1)
@@ -87,8 +93,12 @@ class ToxicityModel:
         past = [np.full(n_features, 4.0), np.full((2, 2), 4.0), np.full(2, 4.0), 4.0]
         for _ in range(sweeps):
             of_word = self.other + np.bincount(word, weights[feature], minlength=n_words)
-            marginal, moves, start = self.chain.expected_moves(of_word[tokens], first)
-            by_word = np.bincount(tokens, labels - marginal, minlength=n_words)
+            by_word, moves, start = np.zeros(n_words), np.zeros((2, 2)), np.zeros(2)
+            for a, b in zip([0, *cuts[:-1]], cuts):
+                marginal, group_moves, group_start = self.chain.expected_moves(of_word[tokens[a:b]], first[a:b])
+                by_word += np.bincount(tokens[a:b], labels[a:b] - marginal, minlength=n_words)
+                moves += group_moves
+                start += group_start
             slopes = [
                 np.bincount(feature, by_word[word], minlength=n_features) - 0.01 * weights,
                 labels_in_moves - moves - 0.01 * self.chain.moves,
@@ -136,23 +146,24 @@ class ToxicityModel:
         if np.isfinite(b).all():
             self.curve = b
 
-    def __call__(self, texts: Iterable[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
-        """Scores of whole texts, and the character spans of their toxic tokens."""
-        scores, spans, waiting, size = [np.zeros(0)], [], [], 0
-
-        def flush() -> None:
-            found, places = self._tagged([WORD.findall(t.lower()) for t in waiting])
-            scores.append(1 / (1 + np.exp(-np.clip(found @ self.curve, -30, 30))))
-            spans.extend(_offsets(t, at) if len(at) else [] for t, at in zip(waiting, places))
-            waiting.clear()
-
+    def _read(self, texts: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray, list[np.ndarray]]]:
+        """Texts in groups of bounded size, with what `_tagged` finds in them."""
+        waiting, size = [], 0
         for text in texts:
             waiting.append(text or "")
             size += len(waiting[-1])
             if size >= _CHARS_AT_ONCE:
-                flush()
-                size = 0
-        flush()
+                yield waiting, *self._tagged([WORD.findall(t.lower()) for t in waiting])
+                waiting, size = [], 0
+        if waiting:
+            yield waiting, *self._tagged([WORD.findall(t.lower()) for t in waiting])
+
+    def __call__(self, texts: Iterable[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
+        """Scores of whole texts, and the character spans of their toxic tokens."""
+        scores, spans = [np.zeros(0)], []
+        for group, found, places in self._read(texts):
+            scores.append(1 / (1 + np.exp(-np.clip(found @ self.curve, -30, 30))))
+            spans.extend(_offsets(t, at) if len(at) else [] for t, at in zip(group, places))
         return np.concatenate(scores), spans
 
 
@@ -182,7 +193,7 @@ def _evident(tokens, doc, feature, word, toxic, n_features) -> np.ndarray:
     return out & own
 
 
-def _grouped(lengths: list[int]) -> Iterable[np.ndarray]:
+def _grouped(lengths: list[int] | np.ndarray) -> Iterable[np.ndarray]:
     """Rows that have tokens, in groups of bounded size; a longer text has its own group."""
     rows = np.flatnonzero(lengths)
     total = np.cumsum(np.array(lengths)[rows]) // _TOKENS_AT_ONCE
