@@ -38,3 +38,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in `path` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file; it appears in one step on any storage."""
+    fs, p = _fs_path(spark, path)
+    if not fs.createNewFile(p):
+        raise FileExistsError(f"marker already exists: {path}")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources import landing
-from marquee.sources.paths import exists
 from marquee.sources.tables import read_table_stream
-from marquee.streaming.common import BATCH_COLUMN, StreamFolders, run_until_caught_up, write_batch_once
+from marquee.streaming.common import StreamFolders, read_batches, run_until_caught_up, write_batch_once
 
 KINDS = ("users", "movies", "ratings")
 
@@ -19,14 +18,14 @@ def _load_batch(out: str):
         try:
             for kind in KINDS:
                 rows = landing.parse(batch, kind).drop("file_name", "line_no")
-                write_batch_once(rows, f"{out}/{kind}/{BATCH_COLUMN}={batch_id}")
+                write_batch_once(rows, f"{out}/{kind}", batch_id)
             report = (
                 batch.select("file_name", landing.kind_of("file_name").alias("kind"), "value")
                 .where(F.col("kind").isNotNull())
                 .groupBy("file_name", "kind")
                 .agg(F.count_if(~landing.is_blank("value")).alias("n_rows"))
             )
-            write_batch_once(report, f"{out}/files/{BATCH_COLUMN}={batch_id}")
+            write_batch_once(report, f"{out}/files", batch_id)
         finally:
             batch.unpersist()
 
@@ -39,9 +38,9 @@ def load_new_dat_files(
     """Append the typed users, movies and ratings rows of newly landed line files to
     `out/<kind>/`, and record rows loaded per file in `out/files/`.
 
-    The file source's checkpoint remembers which files were read, and each micro-batch
-    writes to folders named by its batch id at most once, so a restart neither reloads
-    nor skips a file. A malformed needed field stops the query before its batch commits.
+    The file source's checkpoint remembers which files were read, and each micro-batch's
+    rows count once, so a restart neither reloads nor skips a file. Read the typed rows with
+    `read_batches(spark, f"{out}/<kind>")`, which leaves out unfinished writes. A malformed needed field stops the query before its batch commits.
     Returns rows loaded per routed file so far.
     """
     writer = lines.writeStream.foreachBatch(_load_batch(out)).option("checkpointLocation", checkpoint)
@@ -51,13 +50,10 @@ def load_new_dat_files(
 
 
 def loaded_files(spark: SparkSession, out: str) -> DataFrame:
-    if not exists(spark, f"{out}/files"):
+    files = read_batches(spark, f"{out}/files")
+    if files is None:
         return spark.createDataFrame([], "file_name string, kind string, n_rows bigint")
-    return (
-        spark.read.parquet(f"{out}/files")
-        .groupBy("file_name", "kind")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    return files.groupBy("file_name", "kind").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def run_load_new_dat_files(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from marquee.plans.jobs import load_dat_files
 from marquee.streaming import landing as stream_landing
 from marquee.streaming import ratings as S
 from marquee.streaming import text as stream_text
-from marquee.streaming.common import StreamFolders, compact_state
+from marquee.streaming.common import StreamFolders, compact_state, finished_batches, read_batches, write_batch_once
 from oracle import assert_same, rows_of
 
 CASES = {
@@ -74,7 +74,7 @@ def test_restart_resumes_without_loss_or_double_count(spark, scratch):
     assert rows_of(partial) != expected
     # Fold the logged updates into a snapshot; later reads start from it.
     upto = compact_state(spark, folders, ["user_id"], S.USER_COUNTS)
-    assert upto == 1 and os.path.isdir(os.path.join(folders.snapshots, "upto=1"))
+    assert upto == 1 and list(finished_batches(spark, folders.snapshots)) == [1]
     assert rows_of(S.stream_user_counts(spark, stream(), folders)) == rows_of(
         raters.active_raters(spark.read.parquet(os.path.join(landing_dir, "*")), 0)
     )
@@ -100,7 +100,7 @@ def test_landing_loader_loads_each_file_once(spark, scratch):
     batch = load_dat_files(lines, os.path.join(scratch, "batch"))
     assert rows_of(first) == rows_of(batch.select("file_name", "kind", "n_rows"))
     for kind in ("users", "movies", "ratings"):
-        streamed = spark.read.parquet(f"{out}/{kind}").drop("batch_id")
+        streamed = read_batches(spark, f"{out}/{kind}").drop("batch_id")
         assert rows_of(streamed) == rows_of(spark.read.parquet(os.path.join(scratch, "batch", kind)))
 
 
@@ -128,3 +128,31 @@ def test_landing_loader_stops_on_malformed_routed_line(spark, scratch):
     stream = spark.readStream.schema(schema).parquet(landing_dir + "/*")
     with pytest.raises(Exception, match="malformed ratings line"):
         stream_landing.load_new_dat_files(spark, stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+
+
+def test_unfinished_attempts_never_show_and_replays_add_nothing(spark, scratch):
+    log = os.path.join(scratch, "log")
+    rows = spark.createDataFrame([(1, 2), (2, 3)], "user_id long, n_ratings long")
+    # A write that stopped before its record: some files are in place, with or without a marker.
+    rows.limit(1).write.parquet(os.path.join(log, "batch_id=0", "attempt=stopped"))
+    assert read_batches(spark, log) is None
+    folders = StreamFolders(os.path.join(scratch, "ck"), log, os.path.join(scratch, "snapshots"))
+    assert compact_state(spark, folders, ["user_id"], rows.schema) is None
+    for _ in range(2):
+        write_batch_once(rows, log, 0)
+        assert rows_of(read_batches(spark, log).drop("batch_id")) == rows_of(rows)
+    # A snapshot taken while the next batch is half written holds finished batches only.
+    rows.withColumn("n_ratings", F.lit(9).cast("long")).write.parquet(os.path.join(log, "batch_id=1", "attempt=stopped"))
+    assert compact_state(spark, folders, ["user_id"], rows.schema) == 0
+    assert rows_of(S.read_state(spark, folders, ["user_id"], rows.schema)) == rows_of(rows)
+
+
+def test_landing_loader_reports_a_file_of_blank_lines(spark, scratch):
+    # Made-up landing lines; the users file holds only blank ones.
+    lines = [("users.dat", 1, ""), ("users.dat", 2, " "), ("ratings.dat", 1, "1::5::4")]
+    schema = "file_name string, line_no bigint, value string"
+    landing_dir = os.path.join(scratch, "landing")
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(os.path.join(landing_dir, "f0"))
+    stream = spark.readStream.schema(schema).parquet(landing_dir + "/*")
+    found = stream_landing.load_new_dat_files(spark, stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert rows_of(found) == rows_of(spark.createDataFrame([("users.dat", "users", 0), ("ratings.dat", "ratings", 1)], found.schema))
