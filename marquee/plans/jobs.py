@@ -23,6 +23,7 @@ from marquee.sources import landing
 from marquee.sources.paths import is_complete_output, list_dirs, require_absent
 from marquee.sources.sinks import read_key_values, tab_line, write_lines, write_report
 from marquee.sources.tables import read_table
+from marquee.sources.text import read_line_table
 
 
 def _read_tab_lines(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
@@ -273,7 +274,7 @@ def check_dat_lines(lines: DataFrame, quarantine: str | None = None) -> DataFram
 
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_lines")
+    return read_line_table(spark, folder, "landing_lines")
 
 
 def run_active_raters_job(spark: SparkSession, folder: str, out: str | None = None, n: int = 50) -> DataFrame:
@@ -316,7 +317,7 @@ def run_rating_band_job(spark: SparkSession, folder: str, out: str | None = None
 
 
 def run_word_count_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return word_count_job(read_table(spark, folder, "text_lines"), out or new_folder(spark, "word-count"))
+    return word_count_job(read_line_table(spark, folder, "text_lines"), out or new_folder(spark, "word-count"))
 
 
 def run_tagged_input_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import tokens
 from marquee.operators import top_k_with_ties
-from marquee.sources.tables import read_table
+from marquee.sources.text import read_line_table
 
 # DuckDB spelling of `tokens`, shared by the reference SQL below.
 TOKENS_SQL_EXPR = "regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')"
@@ -101,24 +101,24 @@ def approx_heavy_hitter_words(lines: DataFrame, phi: float = 0.001, eps: float =
 
 
 def run_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return word_tokens(read_table(spark, folder, "text_lines"))
+    return word_tokens(read_line_table(spark, folder, "text_lines"))
 
 
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(read_table(spark, folder, "text_lines"))
+    return word_count(read_line_table(spark, folder, "text_lines"))
 
 
 def run_word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_by_file(read_table(spark, folder, "text_lines"))
+    return word_count_by_file(read_line_table(spark, folder, "text_lines"))
 
 
 def run_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    return top_words(read_table(spark, folder, "text_lines"), k)
+    return top_words(read_line_table(spark, folder, "text_lines"), k)
 
 
 def run_word_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return word_line_frequency(read_table(spark, folder, "text_lines"))
+    return word_line_frequency(read_line_table(spark, folder, "text_lines"))
 
 
 def run_approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_heavy_hitter_words(read_table(spark, folder, "text_lines"))
+    return approx_heavy_hitter_words(read_line_table(spark, folder, "text_lines"))

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.paths import list_dirs, list_files
+from marquee.sources.tables import read_table
 
-def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -> DataFrame:
+ENCODING_SETTING = "spark.marquee.text.encoding"
+
+
+def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """Rows (file_name, line_no, value) for every line of every text file under `path`.
 
     Line numbers are 1-based positions within a file. They are computed without moving the
     lines: each input split reports its row count, a small per-split table turns the counts
     into offsets, and each line adds its position inside the split. Large files therefore
-    never have to pass through a single task.
+    never have to pass through a single task. `encoding` is UTF-8, ISO-8859-1 or US-ASCII.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value"),
+        F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding).alias("value"),
     )
     if not with_line_numbers:
         return raw.select("file_name", "value")
@@ -42,3 +47,12 @@ def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -
         (F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).alias("line_no"),
         "value",
     )
+
+
+def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The line table `name` of a data folder, or the lines of the text files in `folder` if it
+    holds no Parquet tables. The session's `spark.marquee.text.encoding` names the files' encoding."""
+    files = list_files(spark, folder)
+    if files and not any(n.endswith(".parquet") for n in files + list_dirs(spark, folder)):
+        return read_lines(spark, folder, encoding=spark.conf.get(ENCODING_SETTING, "UTF-8"))
+    return read_table(spark, folder, name)

@@ -229,3 +229,30 @@ def test_top_raters_job_keeps_an_empty_gender(spark, scratch):
     rows = [("users.dat", 1, "7::::25::1::00501"), ("ratings.dat", 1, "7::1::5")]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
     assert jobs.top_raters_job(lines, f"{scratch}/out").first().gender == ""
+
+
+def test_title_jobs_from_the_command_line_over_latin_1_files(spark, tmp_path):
+    from marquee.__main__ import main
+    from marquee.sources.text import ENCODING_SETTING
+
+    src = tmp_path / "export"
+    src.mkdir()
+    # Made-up catalogue lines, encoded as old export files are.
+    movies = "1::Été, L' (1999)::Drama|Comedy\n2::007 (1962)::Action\n\n3::Other (1970)::War\n"
+    (src / "movies.dat").write_bytes(movies.encode("latin-1"))
+    a, b, c = (str(tmp_path / name) for name in "abc")
+    try:
+        args = ["encoding=ISO-8859-1", "titles=Été, L' (1999) and more", f"out={a}"]
+        assert main(["title_genres_job", str(src), f"{a}-result", *args]) == 0
+        args = ["encoding=ISO-8859-1", "fragments=Été", "fragments=007", f"out={b}"]
+        assert main(["title_search_genres_job", str(src), f"{b}-result", *args]) == 0
+        # A text that looks like a number stays a text: no whole title stands in it.
+        assert main(["title_genres_job", str(src), f"{c}-result", "titles=007", f"out={c}"]) == 0
+    finally:
+        spark.conf.unset(ENCODING_SETTING)
+    assert written(a) == ["Comedy,Drama"]
+    assert written(b) == ["Action\t0", "Comedy\t0", "Drama\t0"]
+    assert written(c) == []
+    for run, value in ((jobs.run_title_genres_job, "x"), (jobs.run_title_search_genres_job, ["x"])):
+        with pytest.raises(FileExistsError):
+            run(spark, str(src), value, out=a)

@@ -21,7 +21,7 @@ def test_command_line_runs_a_query(spark, tmp_path):
     from marquee.plans import raters
 
     assert got == sorted(tuple(r) for r in raters.run_active_raters(spark, folder, 10).collect())
-    assert parse_value("k", "5") == 5 and parse_value("titles", "A, B") == "A, B"
+    assert parse_value(raters.run_top_raters, "k", "5") == 5
     assert main(["genres_by_title_search", folder, str(tmp_path / "g"), "fragments=, The", "fragments=:"]) == 0
     searched = sorted(r.genre for r in spark.read.parquet(str(tmp_path / "g")).collect())
     from marquee.plans import catalog
