@@ -46,6 +46,17 @@ def test_co_occurrence_matches_brute_force(spark, seed):
         assert got == {p: n for p, n in want.items() if n >= min_count}
 
 
+def test_co_occurrence_of_many_light_groups_and_a_heavy_one(spark):
+    # More groups than one dense slice holds, each with two neighbouring items; group 0 has all.
+    n, items = 20_000, 40
+    light = spark.range(1, n + 1).selectExpr("id AS group_id", f"explode(array(id % {items}, (id + 1) % {items})) AS item_id")
+    pairs = light.union(spark.range(items).selectExpr("0L AS group_id", "id AS item_id"))
+    got = {(r.item_a, r.item_b): r.n for r in co_occurrence_counts(pairs, items_per_block=16).collect()}
+    each = n // items
+    near = lambda a, b: b - a in (1, items - 1)
+    assert got == {(a, b): 1 + each * near(a, b) for a in range(items) for b in range(a + 1, items)}
+
+
 def test_top_unrated_matches_brute_force(spark):
     rnd = np.random.default_rng(3)
     n_users, n_items, rank, k = 11, 9, 3, 4
