@@ -68,6 +68,18 @@ def test_repeated_lines_equal_brute_force(spark, edits):
     assert sorted(map(tuple, found.collect())) == wanted
 
 
+def test_long_lines_with_replaced_words_are_repeated(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)]
+
+    def replaced(*places):
+        return " ".join("other" if i in places else w for i, w in enumerate(words))
+
+    texts = [replaced(), replaced(30), replaced(19, 40), replaced(0, 20, 40), replaced(*range(5, 60, 9)), " ".join(words[:30])]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [float(rng.randrange(-3, 4)) for _ in range(4)]) for i in range(60)]
