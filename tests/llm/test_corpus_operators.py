@@ -80,6 +80,18 @@ def test_long_lines_with_replaced_words_are_repeated(spark):
     assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
 
 
+def test_passages_inside_longer_lines_are_removed(spark):
+    passage = "The ferry leaves the old harbour at noon. It returns before the lamps are lit."
+    docs = [
+        (1, f"Notes of a summer. {passage} Nobody waits."),
+        (2, f"Heading\nQuite another beginning here. {passage} And a different end follows."),
+        (3, passage),
+    ]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(docs, DOCS)).orderBy("doc_id").collect()
+    left = "Heading\nQuite another beginning here. And a different end follows."
+    assert [(r.text, r.n_removed, r.emptied) for r in found] == [(docs[0][1], 0, False), (left, 1, False), ("", 1, True)]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [float(rng.randrange(-3, 4)) for _ in range(4)]) for i in range(60)]
