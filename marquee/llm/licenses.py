@@ -74,7 +74,8 @@ RULES = {
     "all rights reserved": ("reserved",),
 }
 
-_SENTENCE_END = r"(?<=[.!?:;])\s+"
+# A blank line ends a sentence too: titles and copyright lines have no full stop.
+_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
 
 def _normalised(sentence: str) -> str:

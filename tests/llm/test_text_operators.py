@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -111,6 +112,27 @@ def test_licences_need_their_sentences_in_order(spark, text, expected):
     assert rows.select(licenses.licences(licenses.licence_sentences(F.col("text"))).alias("l")).first().l == expected
 
 
+def wrapped(*paragraphs):
+    return "\n\n".join(textwrap.fill(p, 78) for p in paragraphs) + "\n"
+
+
+@pytest.mark.parametrize(
+    "title, needed, expected",
+    [
+        ("MIT License", ["mit-grant", "mit-notice", "mit-warranty"], "MIT"),
+        ("ISC License", ["isc-grant"], "ISC"),
+        ("BSD 2-Clause License", ["bsd-grant", "bsd-source", "bsd-binary"], "BSD-2-Clause"),
+        ("BSD 3-Clause License", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], "BSD-3-Clause"),
+    ],
+)
+def test_wrapped_licence_files(spark, title, needed, expected):
+    # The copyright holder is made up for the test.
+    text = wrapped(title, "Copyright (c) 2020 Jo Example", *(licenses.SENTENCES[i] for i in needed))
+    rows = spark.createDataFrame([(1, text), (2, text.replace("\n", "\r\n"))], DOCS)
+    found = rows.select(licenses.licences(licenses.licence_sentences(F.col("text"))).alias("l")).collect()
+    assert [r.l for r in found] == [[expected]] * 2
+
+
 def test_benchmark_questions_with_other_names_and_numbers(spark):
     asked = [(1, "Tom has 12 apples and gives 5 apples to Anna before lunch in Paris"), (2, None), (3, ""), (4, "too short")]
     docs = [
