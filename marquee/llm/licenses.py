@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
 
-# Sentences of licence texts, as their authors publish them.
+# Sentences of licence texts, as their authors publish them. None holds a sentence end.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -30,7 +30,8 @@ SENTENCES = {
     "gpl-redistribute": "This program is free software:",
     "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-redistribute": "This program is free software;",
-    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
@@ -68,14 +69,15 @@ RULES = {
     "BSD-3-Clause": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),
     "Apache-2.0": ("apache-use", "apache-comply"),
     "GPL-3.0": ("gpl-redistribute", "gpl3-terms"),
-    "GPL-2.0": ("gpl2-redistribute", "gpl2-terms"),
+    "GPL-2.0": ("gpl2-redistribute", "gpl2-terms", "gpl2-version"),
     "MPL-2.0": ("mpl-subject",),
     "Unlicense": ("unlicense",),
     "all rights reserved": ("reserved",),
 }
 
-# A blank line ends a sentence too: titles and copyright lines have no full stop.
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
+# A blank line ends a sentence too: titles and copyright lines have no full stop. None ends
+# after the "v." of a version.
+_SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)\s+|\n\s*\n"
 
 
 def _normalised(sentence: str) -> str:
@@ -83,9 +85,8 @@ def _normalised(sentence: str) -> str:
 
 
 def _known_sentences() -> dict[str, str]:
-    """Identifiers of normalised sentences; one that spans a sentence end is cut there."""
-    parts = {i: re.split(_SENTENCE_END, s) for i, s in SENTENCES.items()}
-    out = {_normalised(p[-1]): i for i, p in parts.items()}
+    """Identifiers of normalised sentences."""
+    out = {_normalised(s): i for i, s in SENTENCES.items()}
     for licence, names in NAMES.items():
         out |= {_normalised(f"{s} {n}"): f"named-{licence}" for s in STATEMENTS for n in names}
     return out

@@ -103,6 +103,10 @@ def test_personal_data_behind_schemes_and_cues(spark):
         ("# " + licenses.SENTENCES["mit-grant"].replace(", ", ",\n# "), []),
         (" Text. ".join(licenses.SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")), ["BSD-3-Clause"]),
         (" ".join(licenses.SENTENCES[i] for i in ("mit-warranty", "mit-notice", "mit-grant")), []),
+        ("# " + licenses.SENTENCES["mpl-subject"].replace("Public ", "Public\n# ") + " If a copy", ["MPL-2.0"]),
+        ("Some tool, v. 2.0. It runs.\nVersion: 2.0\n", []),
+        ("This program is free software; either version 2 of the License, or (at your option) any later version.", []),
+        (" ".join(licenses.SENTENCES[i] for i in ("gpl2-redistribute", "gpl2-terms", "gpl2-version")), ["GPL-2.0"]),
         (None, []),
         ("", []),
     ],
@@ -112,6 +116,10 @@ def test_licences_need_their_sentences_in_order(spark, text, expected):
     assert rows.select(licenses.licences(licenses.licence_sentences(F.col("text"))).alias("l")).first().l == expected
 
 
+def test_known_licence_sentences_are_whole():
+    assert all(len(re.split(licenses._SENTENCE_END, s)) == 1 for s in licenses.SENTENCES.values())
+
+
 def wrapped(*paragraphs):
     return "\n\n".join(textwrap.fill(p, 78) for p in paragraphs) + "\n"
 
