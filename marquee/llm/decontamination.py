@@ -3,14 +3,16 @@
 Both sides become templates: numbers, capitalised words and units turn into typed placeholders.
 The hashes of a document's five-word windows are looked up in those of the benchmark. If enough of
 a question's windows are found, the placeholders must agree as well: whatever replaces a number or
-name in one place has to replace it everywhere.
+name in one place has to replace it everywhere in that copy of the question. Copies are told apart by
+how far each window has moved.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,15 +106,35 @@ class TemplateIndex:
                 met[self.of[k]].append((self.at[k], place))
         out = []
         for item, pairs in met.items():
-            least = share * self.sizes[item]
-            if len({a for a, _ in pairs}) < least:
-                continue
-            pairs, changed = self._consistent(self.words[item], words, pairs)
-            found = len({a for a, _ in pairs})
-            if found >= least:
-                out.append((self.ids[item], found / self.sizes[item], changed))
+            best = (0.0, False)
+            for copy in self._copies(pairs, share * self.sizes[item], len(self.words[item])):
+                kept, changed = self._consistent(self.words[item], words, copy)
+                found = len({a for a, _ in kept})
+                if found >= share * self.sizes[item]:
+                    best = max(best, (found / self.sizes[item], not changed))
+                if best == (1.0, True):
+                    break
+            if best[0]:
+                out.append((self.ids[item], best[0], not best[1]))
         return out
 
+    @staticmethod
+    def _copies(pairs: list[tuple[int, int]], least: float, n_words: int) -> Iterator[list[tuple[int, int]]]:
+        """Groups of at least `least` windows that may be one copy of a question: those that moved
+        equally far, those that moved almost so, and all, for a copy with text in between."""
+        if len({a for a, _ in pairs}) < least:
+            return
+        moved = sorted(pairs, key=lambda pair: pair[1] - pair[0])
+        by = [b - a for a, b in moved]
+        for start in range(len(moved)):
+            if start and by[start] == by[start - 1]:
+                continue
+            for slack in (0, 2 + n_words // 10):
+                stop = bisect_right(by, by[start] + slack)
+                if stop - start >= least:
+                    yield moved[start:stop]
+        yield pairs
+
     @staticmethod
     def _consistent(asked: list[str], words: list[str], pairs: list[tuple[int, int]]) -> tuple[list, bool]:
         """The windows whose placeholders all follow each one's most frequent replacement."""

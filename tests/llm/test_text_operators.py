@@ -155,3 +155,13 @@ def test_benchmark_questions_with_other_names_and_numbers(spark):
         found = decontamination.benchmark_matches(benchmark, F.col("text"), items_at_once=at_once)
         got = by_id(spark.createDataFrame(docs, DOCS).select("doc_id", found.alias("m")))
         assert [[(m.item_id, m.changed) for m in got[i].m] for i in range(1, 6)] == [[(1, True)], [(1, False)], [], [], []]
+
+
+def test_benchmark_question_among_similar_phrases(spark):
+    question = "Tom has 12 apples and gives 5 apples to Anna before lunch in Paris"
+    phrases = ["Someone gives 3 apples to Bill before lunch in Rome."] * 6
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = [(1, " ".join([*phrases, question + ".", *phrases])), (2, " ".join(phrases))]
+    found = decontamination.benchmark_matches(benchmark, F.col("text"))
+    got = by_id(spark.createDataFrame(docs, DOCS).select("doc_id", found.alias("m")))
+    assert [tuple(m) for m in got[1].m] == [(1, 1.0, False)] and not got[2].m
