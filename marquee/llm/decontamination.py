@@ -32,11 +32,22 @@ UNITS = frozenset(
     "euros usd eur minuten stunden tage wochen monate jahre prozent heures jours semaines mois ans minutos horas semanas "
     "meses kmh mph kwh watts volts".split()
 )
+# Words that begin sentences and questions with a capital without being names.
+STARTERS = frozenset(
+    "what which who whom whose when where why how is are was were do does did can could will would should has have had if "
+    "the an in on at for from to of and or but as by with this that these those there it he she they we you his her their "
+    "find name give calculate compute explain describe choose select "
+    "was wer wen wem wessen wann wo warum wie welche welcher welches ist sind war hat haben kann wenn der die das ein eine "
+    "im am und es er sie wir "
+    "que quel quelle quels quelles qui quand où pourquoi comment combien est sont le la les un une si il elle ils elles dans "
+    "qué cuál cuáles quién quiénes cuándo dónde cómo cuánto cuánta cuántos cuántas por es son el los las una en".split()
+)
 _NUMBER = re.compile(r"[0-9][0-9.,:/]*(?:st|nd|rd|th|%)?")
 _OUTER = re.compile(r"^\W+|\W+$")
 _PLACEHOLDERS = {"number": 1, "name": 2, "unit": 3}
 _LITERAL = np.uint64(16)
 _LEAST_LITERALS = 2
+_LEAST_LITERALS_IF_CHANGED = 6
 _CACHED_WORDS = 1 << 20
 _TOKENS_AT_ONCE = 1 << 19
 
@@ -55,7 +66,7 @@ class _Codes(dict):
             code = _PLACEHOLDERS["number"]
         elif bare.lower() in UNITS:
             code = _PLACEHOLDERS["unit"]
-        elif bare[0].isupper() and not bare.isupper():
+        elif bare[0].isupper() and not bare.isupper() and bare.lower() not in STARTERS:
             code = _PLACEHOLDERS["name"]
         else:
             code = xxhash.xxh3_64_intdigest(bare.lower()) | 16
@@ -79,7 +90,7 @@ class TemplateIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         codes, hashes, of, at = _Codes(), [], [], []
-        self.ids, self.words, self.sizes = [], [], []
+        self.ids, self.words, self.literal, self.sizes = [], [], [], []
         for number, (item, text) in enumerate(items):
             words = [w for w in (text or "").split() if codes[w]]
             found = _windows(np.array([codes[w] for w in words], np.uint64))
@@ -89,6 +100,7 @@ class TemplateIndex:
             at.append(used)
             self.ids.append(item)
             self.words.append(words)
+            self.literal.append([codes[w] >= _LITERAL for w in words])
             self.sizes.append(len(used))
         hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(hashes, kind="stable")
@@ -110,6 +122,8 @@ class TemplateIndex:
             for copy in self._copies(pairs, share * self.sizes[item], len(self.words[item])):
                 kept, changed = self._consistent(self.words[item], words, copy)
                 found = len({a for a, _ in kept})
+                if changed and self._literals(item, kept) < _LEAST_LITERALS_IF_CHANGED:
+                    continue
                 if found >= share * self.sizes[item]:
                     best = max(best, (found / self.sizes[item], not changed))
                 if best == (1.0, True):
@@ -118,6 +132,10 @@ class TemplateIndex:
                 out.append((self.ids[item], best[0], not best[1]))
         return out
 
+    def _literals(self, item: int, pairs: list[tuple[int, int]]) -> int:
+        """How many words of the question, placeholders aside, the windows hold."""
+        return sum(self.literal[item][i] for i in {a + j for a, _ in pairs for j in range(WINDOW)})
+
     @staticmethod
     def _copies(pairs: list[tuple[int, int]], least: float, n_words: int) -> Iterator[list[tuple[int, int]]]:
         """Groups of at least `least` windows that may be one copy of a question: those that moved
@@ -195,7 +213,8 @@ def benchmark_matches(benchmark: DataFrame, text: Column, share: float = 0.8, it
 
     `benchmark` has item_id and text. Every task gets an index of at most `items_at_once`
     questions; a larger benchmark is searched part by part. A question under five words, and one
-    made of placeholders alone, is too common to be found. A null or empty text holds none."""
+    made of placeholders alone, is too common to be found. One with fewer than six other words is
+    only found unchanged. A null or empty text holds none."""
     spark = benchmark.sparkSession
     known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     parts = -(-known.count() // items_at_once)

@@ -165,3 +165,11 @@ def test_benchmark_question_among_similar_phrases(spark):
     found = decontamination.benchmark_matches(benchmark, F.col("text"))
     got = by_id(spark.createDataFrame(docs, DOCS).select("doc_id", found.alias("m")))
     assert [tuple(m) for m in got[1].m] == [(1, 1.0, False)] and not got[2].m
+
+
+def test_short_benchmark_questions_need_their_own_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?")], "item_id long, text string")
+    docs = [(1, "Berlin is the capital of Germany."), (2, "They ask: What is the capital of France? Nobody knows.")]
+    found = decontamination.benchmark_matches(benchmark, F.col("text"))
+    got = by_id(spark.createDataFrame(docs, DOCS).select("doc_id", found.alias("m")))
+    assert not got[1].m and [tuple(m) for m in got[2].m] == [(1, 1.0, False)]
