@@ -12,6 +12,9 @@ function that applies it to the tables of a data folder:
     vector_search      exact top-k inner-product search
     personal_data      e-mail, address, card, phone and account spans
     chat               logged conversations without their earlier snapshots, rendered
+    secret_scan        passwords, keys and other random strings
+    centroid_clustering  k-means in whole numbers
+    conversation_tree  beginnings shared by conversations, and what storing them once saves
     toxicity           toxic spans and document scores
 
 Per-document work is an Arrow function over whole texts; everything that brings documents

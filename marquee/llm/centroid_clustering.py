@@ -119,7 +119,7 @@ def cluster_vectors(vectors: DataFrame, k: int = 40, rounds: int = 5, seed: int
     vectors = stored(vectors.select("vec_id", "vector"), "vectors")
     drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = [r.vector for r in vectors.orderBy(drawn, "vector").limit(k).collect()]
-    centroids = np.array(first, np.int64).reshape(len(first), -1)
+    centroids = np.array(first or [[0]], np.int64)
     for _ in range(rounds if first else 0):
         centroids = _moved(vectors, centroids)
 
