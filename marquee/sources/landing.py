@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_blank
+from marquee.sources.paths import list_dirs, list_files
+from marquee.sources.text import read_lines
 
 SEPARATOR = "::"
 
@@ -172,10 +174,18 @@ def failure_reason(kind: Column, value: Column) -> Column:
     )
 
 
-def read_dat_folder(spark, path: str) -> dict[str, DataFrame]:
-    """Typed users, movies and ratings tables (with file_name and line_no) parsed straight
-    from a folder of `::` export files, routed by file name."""
-    from marquee.sources.text import read_lines
+def read_dat_lines(spark: SparkSession, folder: str, kind: str, encoding: str = "UTF-8") -> DataFrame:
+    """Lines (file_name, line_no, value) of a folder's files of one kind. Each is a text file, or a folder of
+    part files, whose name holds the kind's route. A folder without any gives no lines."""
+    route = ROUTES[kind]
+    if not any(route in name for name in list_files(spark, folder) + list_dirs(spark, folder)):
+        return spark.createDataFrame([], "file_name string, line_no long, value string")
+    lines = read_lines(spark, f"{folder.rstrip('/')}/*{route}*", encoding=encoding)
+    part = F.concat(F.lit(f"{route}/"), F.col("file_name"))
+    return lines.withColumn("file_name", F.when(F.col("file_name").contains(route), F.col("file_name")).otherwise(part))
+
 
-    lines = read_lines(spark, path)
-    return {kind: parse(lines, kind) for kind in ("users", "movies", "ratings")}
+def read_dat_folder(spark: SparkSession, path: str, encoding: str = "UTF-8") -> dict[str, DataFrame]:
+    """Typed users, movies and ratings tables (with file_name and line_no) parsed straight
+    from a folder of `::` export files in the given encoding, routed by file name."""
+    return {kind: parse(read_dat_lines(spark, path, kind, encoding), kind) for kind in ROUTES}

@@ -10,6 +10,9 @@ from marquee.sources.tables import read_table
 
 ENCODING_SETTING = "spark.marquee.text.encoding"
 
+_BROADCAST_SPLITS = 200_000
+"""Up to so many input splits, all tasks get the table of their line offsets, about 200 bytes a split."""
+
 
 def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """Rows (file_name, line_no, value) for every line of every text file under `path`.
@@ -17,7 +20,8 @@ def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True, e
     Line numbers are 1-based positions within a file. They are computed without moving the
     lines: each input split reports its row count, a small per-split table turns the counts
     into offsets, and each line adds its position inside the split. Large files therefore
-    never have to pass through a single task. `encoding` is UTF-8, ISO-8859-1 or US-ASCII.
+    never have to pass through a single task. Only beyond `_BROADCAST_SPLITS` splits are lines
+    shuffled to their offsets. `encoding` is UTF-8, ISO-8859-1 or US-ASCII.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -40,8 +44,9 @@ def read_lines(spark: SparkSession, path: str, with_line_numbers: bool = True, e
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    # One offset row per input split: small next to the lines, but it grows with the
-    # input, so adaptive execution decides on its measured size whether to broadcast it.
+    # A file's splits other than its last fill a partition each.
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= _BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).alias("line_no"),
