@@ -191,8 +191,8 @@ def rating_band_job(
         ["title", "genres"],
     )
     cohort = users.where(F.col("gender") == gender).select("user_id")
-    kept = restrict_to(restrict_to(ratings, cohort, "user_id"), candidates, "movie_id")
-    means = kept.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    # One mean for each movie, however popular, meets the candidates.
+    means = restrict_to(ratings, cohort, "user_id").groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
     # The report rounds the mean while the returned table keeps it exact, so the result
     # is computed once and checkpointed to the shared folder, then both are taken from it.
     checkpoint_root(spark)

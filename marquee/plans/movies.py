@@ -43,13 +43,12 @@ def movies_in_rating_band(
 ) -> DataFrame:
     """Tagged movies whose mean rating by the gender cohort lies in [low, high] (unrounded).
 
-    Ratings are cut to cohort users and tagged movies with semi joins, averaged per movie,
-    and only then joined to the current candidate row (largest line_no among tagged rows)
-    for title and genres.
+    Ratings are cut to cohort users with a semi join and averaged per movie. Only these means, one
+    for each movie however popular, meet the current candidate rows (largest line_no among tagged
+    rows) with title and genres.
     """
     candidates = current_rows(_tagged_movies(movies, tags), "movie_id", "line_no", ["title", "genres"])
-    cohort_ratings = restrict_to(restrict_to(ratings, _cohort(raters, gender), "user_id"), candidates, "movie_id")
-    means = cohort_ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    means = restrict_to(ratings, _cohort(raters, gender), "user_id").groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
     return (
         means.where(F.col("avg_rating").between(low, high))
         .join(candidates, "movie_id")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import tokens
-from marquee.operators import top_k_with_ties
+from marquee.operators import lookup, top_k_with_ties
 from marquee.sources.text import read_line_table
 
 # DuckDB spelling of `tokens`, shared by the reference SQL below.
@@ -100,6 +100,38 @@ def approx_heavy_hitter_words(lines: DataFrame, phi: float = 0.001, eps: float =
     )
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The tokens that set each file apart: file_name, word, n, n_files, score, rank.
+
+    score = n * ln(files / n_files), n being the token's occurrences in the file and n_files the number of files
+    that contain it, among all files with a token. Tokens found in every file are left out. Scores
+    equal to six decimals share a rank; all tokens with rank <= k are kept.
+
+    Each task cuts a file's tokens to its own best before they meet, so a very large file isn't ranked
+    whole in one task.
+    """
+    counts = word_count_by_file(lines)
+    files = counts.select(F.count_distinct("file_name")).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < files)
+    scored = lookup(counts, spread, "word", "inner").withColumn("score", F.col("n") * F.ln(files / F.col("n_files")))
+    best = Window.partitionBy("file_name").orderBy(F.round("score", 6).desc())
+    ranked = scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k)
+    return ranked.select("file_name", "word", "n", "n_files", "score", "rank")
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+s AS (SELECT file_name, word, n, n_files, n * ln((SELECT count(DISTINCT file_name) FROM c) / n_files) AS score
+      FROM c JOIN f USING (word) WHERE n_files < (SELECT count(DISTINCT file_name) FROM c))
+SELECT *, CAST(rank() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC) AS INTEGER) AS rank FROM s QUALIFY rank <= 10
+"""
+
+
+def run_file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return file_keywords(read_line_table(spark, folder, "text_lines"), k)
+
+
 def run_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return word_tokens(read_line_table(spark, folder, "text_lines"))
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from marquee.plans import movies, quality, raters, words, zips
+from marquee.plans import cohorts, movies, quality, raters, release, trends, words, zips
 from marquee.streaming import ratings as stream_ratings
 from oracle import assert_same
 
@@ -59,6 +59,11 @@ CASES = {
     "word_count": (words.run_word_count, words.WORD_COUNT_SQL),
     "top_words": (words.run_top_words, words.TOP_WORDS_SQL),
     "word_line_frequency": (words.run_word_line_frequency, words.WORD_LINE_FREQUENCY_SQL),
+    "file_keywords": (words.run_file_keywords, words.FILE_KEYWORDS_SQL),
+    "rater_retention": (trends.run_rater_retention, trends.RATER_RETENTION_SQL),
+    "rating_vs_earlier_mean": (trends.run_rating_vs_earlier_mean, trends.RATING_VS_EARLIER_MEAN_SQL),
+    "cohort_rating_cube": (cohorts.run_cohort_rating_cube, cohorts.COHORT_RATING_CUBE_SQL),
+    "ratings_release_job": (release.run_ratings_release_job, release.RATINGS_RELEASE_JOB_SQL),
     "stream_rater_sessions": (stream_ratings.run_stream_rater_sessions, stream_ratings.STREAM_RATER_SESSIONS_SQL),
     "stream_top_raters": (stream_ratings.run_stream_top_raters, raters.TOP_RATERS_SQL),
 }
@@ -68,3 +73,34 @@ CASES = {
 def test_hot_keys_match_reference_sql(spark, hot_folder, name):
     run, sql = CASES[name]
     assert_same(run(spark, hot_folder), hot_folder, sql)
+
+
+HOT_JOINS = {
+    "movies_in_rating_band": (movies.run_movies_in_rating_band, {"user_id"}),
+    "enriched_ratings": (movies.run_enriched_ratings, {"user_id", "movie_id"}),
+    "rating_vs_earlier_mean": (trends.run_rating_vs_earlier_mean, {"movie_id"}),
+    "cohort_rating_cube": (cohorts.run_cohort_rating_cube, {"user_id"}),
+}
+
+
+@pytest.mark.parametrize("name", sorted(HOT_JOINS))
+def test_joins_of_ratings_split_hot_keys(spark, hot_folder, name):
+    """Each join that reads ratings row by row splits the partition of a hot key; all others only see groups."""
+    run, keys = HOT_JOINS[name]
+    settings = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = run(spark, hot_folder)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+        assert joins and {k for line in joins if "skew=true" in line for k in keys if f"[{k}#" in line} == keys
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.plans import catalog, movies, quality, raters, words, zips
+from marquee.plans import catalog, cohorts, movies, quality, raters, release, trends, words, zips
 from oracle import assert_same
 
 CASES = {
@@ -44,6 +44,13 @@ CASES = {
     "word_line_frequency": (words.run_word_line_frequency, words.WORD_LINE_FREQUENCY_SQL),
     "rater_sessions": (raters.run_rater_sessions, raters.RATER_SESSIONS_SQL),
     "gender_rating_gap": (movies.run_gender_rating_gap, movies.GENDER_RATING_GAP_SQL),
+    "file_keywords": (words.run_file_keywords, words.FILE_KEYWORDS_SQL),
+    "rater_retention": (trends.run_rater_retention, trends.RATER_RETENTION_SQL),
+    "rating_vs_earlier_mean": (trends.run_rating_vs_earlier_mean, trends.RATING_VS_EARLIER_MEAN_SQL),
+    "ratings_by_film_age": (trends.run_ratings_by_film_age, trends.RATINGS_BY_FILM_AGE_SQL),
+    "cohort_rating_cube": (cohorts.run_cohort_rating_cube, cohorts.COHORT_RATING_CUBE_SQL),
+    "zip_prefix_activity": (cohorts.run_zip_prefix_activity, cohorts.ZIP_PREFIX_ACTIVITY_SQL),
+    "ratings_release_job": (release.run_ratings_release_job, release.RATINGS_RELEASE_JOB_SQL),
 }
 
 SCALES = ["sf0.001", "odd", "sf0.01"]
