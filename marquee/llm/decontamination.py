@@ -47,6 +47,8 @@ _OUTER = re.compile(r"^\W+|\W+$")
 _PLACEHOLDERS = {"number": 1, "name": 2, "unit": 3}
 _LITERAL = np.uint64(16)
 _LEAST_LITERALS = 2
+_SHORTEST_PHRASE = 3
+"""Words of the shortest question that is looked for; "Why?" is no sign of a benchmark."""
 _LEAST_LITERALS_IF_CHANGED = 6
 _CACHED_WORDS = 1 << 20
 _TOKENS_AT_ONCE = 1 << 19
@@ -85,16 +87,47 @@ def _windows(codes: np.ndarray) -> np.ndarray:
     return np.where(literals >= _LEAST_LITERALS, out, np.uint64(0))
 
 
+def _spoken(words: list[str]) -> list[str]:
+    """Words as they are compared literally: in small letters, without marks other than a closing one."""
+    bare = [_OUTER.sub("", w).lower() or w for w in words]
+    return [b + "?" if w.endswith("?") and b != w else b for w, b in zip(words, bare)]
+
+
+class PhraseIndex:
+    """Questions too short or too common in form for windows. They are only found word for word."""
+
+    def __init__(self) -> None:
+        self.by_end: dict[str, list[tuple[list[str], int]]] = defaultdict(list)
+
+    def add(self, item: int, text: str) -> None:
+        phrase = _spoken(text.split())
+        if len(phrase) >= _SHORTEST_PHRASE:
+            self.by_end[phrase[-1]].append((phrase, item))
+
+    def matches(self, words: list[str]) -> list[tuple]:
+        if not self.by_end:
+            return []
+        spoken, found = _spoken(words), set()
+        for end, word in enumerate(spoken, 1):
+            for phrase, item in self.by_end.get(word, ()):
+                if spoken[max(0, end - len(phrase)) : end] == phrase:
+                    found.add(item)
+        return [(item, 1.0, False) for item in sorted(found)]
+
+
 class TemplateIndex:
     """The windows of benchmark questions, by hash."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         codes, hashes, of, at = _Codes(), [], [], []
+        self.phrases = PhraseIndex()
         self.ids, self.words, self.literal, self.sizes = [], [], [], []
         for number, (item, text) in enumerate(items):
             words = [w for w in (text or "").split() if codes[w]]
             found = _windows(np.array([codes[w] for w in words], np.uint64))
             used = np.flatnonzero(found)
+            if not len(used):
+                self.phrases.add(item, text or "")
             hashes.append(found[used])
             of.append(np.full(len(used), number))
             at.append(used)
@@ -107,7 +140,7 @@ class TemplateIndex:
         self.of, self.at = np.concatenate([[], *of])[order].astype(int), np.concatenate([[], *at])[order].astype(int)
         keys, self.first = np.unique(hashes[order], return_index=True)
         self.first = np.append(self.first, len(order))
-        self.table = KeyTable(keys) if len(keys) else None
+        self.table = KeyTable(keys if len(keys) else np.zeros(1, np.uint64))
 
     def matches(self, words: list[str], places: np.ndarray, rows: np.ndarray, share: float) -> list[tuple]:
         """Questions with at least `share` of their windows among a document's: (item_id, share,
@@ -185,10 +218,12 @@ def _search(index: TemplateIndex, share: float, texts: pa.Array) -> pa.Array:
         for words, start, end in zip(waiting, (ends - lengths).tolist(), ends.tolist()):
             own = all_codes[start:end]
             used = np.flatnonzero(own)
-            rows, found = index.table.find(_windows(own[used]))
-            hits = np.flatnonzero(found)
+            windows = _windows(own[used])
+            rows, found = index.table.find(windows)
+            hits = np.flatnonzero(found & (windows > 0))
             kept = [words[i] for i in used.tolist()] if len(hits) else []
             hits_found = index.matches(kept, hits, rows[hits], share) if len(hits) else []
+            hits_found += index.phrases.matches(words)
             out.append([dict(zip(("item_id", "share", "changed"), m)) for m in hits_found])
         waiting.clear()
 
@@ -212,9 +247,9 @@ def benchmark_matches(benchmark: DataFrame, text: Column, share: float = 0.8, it
     question's windows found, and whether its numbers, names or units were changed.
 
     `benchmark` has item_id and text. Every task gets an index of at most `items_at_once`
-    questions; a larger benchmark is searched part by part. A question under five words, and one
-    made of placeholders alone, is too common to be found. One with fewer than six other words is
-    only found unchanged. A null or empty text holds none."""
+    questions; a larger benchmark is searched part by part. A question under five words, or of little
+    more than placeholders, is found word for word as a whole; one under three words isn't looked for. One with
+    fewer than six words other than placeholders is only found unchanged. A null or empty text holds none."""
     spark = benchmark.sparkSession
     known = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     parts = -(-known.count() // items_at_once)
@@ -222,9 +257,8 @@ def benchmark_matches(benchmark: DataFrame, text: Column, share: float = 0.8, it
     for part in range(parts):
         own = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         index = TemplateIndex([tuple(r) for r in own.collect()])
-        if index.table is not None:
-            shared = spark.sparkContext.broadcast(index)
-            found.append(F.arrow_udf(_searcher(shared, share), _FOUND)(text))
+        shared = spark.sparkContext.broadcast(index)
+        found.append(F.arrow_udf(_searcher(shared, share), _FOUND)(text))
     return F.concat(*found) if len(found) > 1 else found[0]
 
 

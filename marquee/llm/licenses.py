@@ -35,6 +35,14 @@ SENTENCES = {
     "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "reserved": "All rights reserved.",
+    "apache-terms": "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "apache-license": "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    "gpl2-licenses": "The licenses for most software are designed to take away your freedom to share and change it.",
+    "gpl2-intent": "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users.",
+    "gpl3-kind": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "gpl3-licenses": "The licenses for most software and other practical works are designed to take away your freedom to share and change the works.",
+    "lgpl2-applies": "This license, the Lesser General Public License, applies to some specially designated software packages--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+    "lgpl3-version": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
 }
 
 # Ways to name a licence in one sentence, and the names in use.
@@ -75,6 +83,18 @@ RULES = {
     "all rights reserved": ("reserved",),
 }
 
+# The same for whole licence texts, as a LICENSE file holds them.
+FULL_TEXTS = {
+    "Apache-2.0": ("apache-terms", "apache-license"),
+    "GPL-2.0": ("gpl2-licenses", "gpl2-intent"),
+    "GPL-3.0": ("gpl3-kind", "gpl3-licenses"),
+    "LGPL-2.1": ("lgpl2-applies",),
+    "LGPL-3.0": ("lgpl3-version",),
+}
+
+# What begins the lines of a comment in source files.
+_COMMENT_MARK = r"(?m)^[ \t]*(?:[#;%]+|//+|/?\*+/?|--+)[ \t]*"
+
 # A blank line ends a sentence too: titles and copyright lines have no full stop. None ends
 # after the "v." of a version.
 _SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)\s+|\n\s*\n"
@@ -94,7 +114,8 @@ def _known_sentences() -> dict[str, str]:
 
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in its order. A sentence may run over
-    several lines; where it isn't known as a whole, each of its lines is looked up."""
+    several lines; where it isn't known as a whole, each of its lines is looked up. Comment marks at the
+    beginning of lines don't count."""
     known = F.create_map(*(F.lit(x) for pair in _known_sentences().items() for x in pair))
 
     def identified(part: Column) -> Column:
@@ -103,7 +124,7 @@ def licence_sentences(text: Column) -> Column:
     def in_lines(sentence: Column) -> Column:
         return F.transform(F.split(sentence, "\n"), identified)
 
-    sentences = F.split(F.coalesce(text, F.lit("")), _SENTENCE_END)
+    sentences = F.split(F.regexp_replace(F.coalesce(text, F.lit("")), _COMMENT_MARK, ""), _SENTENCE_END)
     found = F.transform(
         sentences,
         lambda s: F.when(s.contains("\n") & identified(s).isNull(), in_lines(s)).otherwise(F.array(identified(s))),
@@ -115,8 +136,8 @@ def licences(sentences: Column) -> Column:
     """The licences whose rules the identifiers fulfil, sorted; an empty array if none."""
     line = F.concat(F.lit(" "), F.array_join(sentences, "  "), F.lit(" "))
     rules = {name: [needed] for name, needed in RULES.items()}
-    for name in NAMES:
-        rules.setdefault(name, []).append((f"named-{name}",))
+    for name, needed in [*FULL_TEXTS.items(), *((name, (f"named-{name}",)) for name in NAMES)]:
+        rules.setdefault(name, []).append(needed)
     matched = []
     for name, ways in sorted(rules.items()):
         fits = [line.like("%" + "%".join(f" {i} " for i in needed) + "%") for needed in ways]

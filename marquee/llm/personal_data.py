@@ -1,13 +1,13 @@
 """Personal data in texts by anchor expansion.
 
 An Aho-Corasick automaton finds the places where personal data can stand: at-signs, digits,
-plus signs, URL schemes and words that announce an account number. From each anchor a small
+plus signs, URL schemes, the first letters and digit of an IBAN, and words that announce an account number. From each anchor a small
 parser expands to the boundaries of the item and checks it. Text without anchors, nearly all
 of it, is never looked at twice.
 
 Kinds: `email`, `ip`, `card` (16 to 19 digits with a valid Luhn sum), `phone` (plus sign, 8 to
-15 digits), `url` (a web or mail address with its scheme) and `account` (an IBAN with valid
-check digits, or the identifier after a cue such as "account no."). Items of one kind never
+15 digits), `url` (a web or mail address with its scheme) and `account` (an IBAN with its country's
+length and valid check digits, or the identifier after a cue such as "account no."). Items of one kind never
 overlap; those of different kinds may.
 """
 
@@ -30,6 +30,17 @@ KINDS = (*PATTERN_KINDS, "url", "account")
 SCHEMES = ("http://", "https://", "ftp://", "mailto:")
 CUES = ("iban", "account", "acct", "konto", "cuenta", "compte")
 
+# Characters of an international bank account number, by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24,
+    "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29,
+    "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24,
+    "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGITS = frozenset("0123456789")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,7 +49,10 @@ _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _URL_REST = re.compile(r"[^\s<>\"'\x00-\x1f]+")
-_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
+_IBAN = {
+    country: re.compile(rf"(?i:{country})[0-9]{{2}}(?: ?[A-Za-z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for country, length in IBAN_LENGTHS.items()
+}
 _AFTER_CUE = re.compile(r"(?i:\s*(?:no|nr|number|num)\b\.?)?\s*[:#=]?\s*(?=[A-Za-z]{0,4}[0-9])([A-Za-z0-9]+(?:[ -][0-9]+)*)")
 
 
@@ -53,9 +67,15 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
-def _iban(value: str) -> bool:
-    value = value.replace(" ", "").upper()
-    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+def _iban(text: str, at: int) -> tuple[int, int, bool] | None:
+    """The bank account number that begins at a place, as long as its country has them."""
+    pattern = _IBAN.get(text[at : at + 2].upper())
+    found = pattern and pattern.match(text, at)
+    if not found:
+        return None
+    value = found[0].replace(" ", "").upper()
+    valid = int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+    return (*found.span(), True) if valid else None
 
 
 def _email(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
@@ -92,16 +112,15 @@ def _url(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
 
 
 def _account(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
-    cue = next(c for c in CUES if text[at : at + len(c)].lower() == c)
     if at and text[at - 1].isalnum():
         return None
+    cue = next((c for c in CUES if text[at : at + len(c)].lower() == c), None)
+    if cue is None:
+        return _iban(text, at)
     found = _AFTER_CUE.match(text, at + len(cue))
     if found is None:
         return None
-    iban = _IBAN.match(text, found.start(1))
-    if iban and _iban(iban[0]):
-        return *iban.span(), True
-    return *found.span(1), 6 <= sum(c in _DIGITS for c in found[1]) <= 20
+    return _iban(text, found.start(1)) or (*found.span(1), 6 <= sum(c in _DIGITS for c in found[1]) <= 20)
 
 
 _PARSERS = {"email": _email, "ip": _address, "card": _card, "phone": _phone, "url": _url, "account": _account}
@@ -111,10 +130,11 @@ def _automaton() -> ahocorasick.Automaton:
     """Each anchor with the kinds that may stand there and the anchor's length."""
     anchors = {"@": ("email",), "+": ("phone",)}
     anchors |= {d: ("card",) for d in _DIGITS} | {f"{d}.": ("ip",) for d in _DIGITS}
+    anchors |= {f"{country}{d}": ("account",) for country in IBAN_LENGTHS for d in _DIGITS}
     anchors |= dict.fromkeys(SCHEMES, ("url",)) | dict.fromkeys(CUES, ("account",))
     out = ahocorasick.Automaton()
     for anchor, kinds in anchors.items():
-        for form in {anchor, anchor.upper(), anchor.capitalize()}:
+        for form in {anchor, anchor.lower(), anchor.upper(), anchor.capitalize()}:
             out.add_word(form, (kinds[0], len(form)))
     out.make_automaton()
     return out

@@ -92,6 +92,13 @@ def test_passages_inside_longer_lines_are_removed(spark):
     assert [(r.text, r.n_removed, r.emptied) for r in found] == [(docs[0][1], 0, False), (left, 1, False), ("", 1, True)]
 
 
+def test_blank_lines_stay_whatever_their_line_ends(spark):
+    text = "A first line\r\n\r\n\u00a0\r\n\t\r\nA second one\r\n"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("A", "Not a"))], DOCS)
+    found = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in found] == [(text, 0), (text.replace("A", "Not a"), 0)]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [float(rng.randrange(-3, 4)) for _ in range(4)]) for i in range(60)]

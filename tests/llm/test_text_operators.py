@@ -95,6 +95,46 @@ def test_personal_data_behind_schemes_and_cues(spark):
     assert found[2].s == found[3].s == []
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        # Made-up account numbers with valid check digits, and one with wrong ones.
+        ("IBAN GB82 WEST 1234 5698 7654 32 by Friday", ["GB82 WEST 1234 5698 7654 32"]),
+        ("please pay to DE89370400440532013000 or de89 3704 0044 0532 0130 00 today", ["DE89370400440532013000", "de89 3704 0044 0532 0130 00"]),
+        ("GB83 WEST 1234 5698 7654 32 and XDE89370400440532013000 and DE8937040044053201300012", []),
+        ("DE5 and GB2 meet SE1 7AB", []),
+    ],
+)
+def test_bank_accounts_between_words(text, expected):
+    found = personal_data.find_spans(text, personal_data._automaton())["account"]
+    assert [text[a:b] for a, b in found] == expected
+
+
+@pytest.mark.parametrize("mark", ["# ", "// ", " * ", "; "])
+@pytest.mark.parametrize(
+    "title, needed, expected",
+    [
+        ("MIT License", ["mit-grant", "mit-notice", "mit-warranty"], "MIT"),
+        ("ISC License", ["isc-grant"], "ISC"),
+        ("BSD 3-Clause License", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], "BSD-3-Clause"),
+    ],
+)
+def test_licences_in_comment_headers(spark, title, needed, expected, mark):
+    # The copyright holder is made up for the test.
+    text = wrapped(title, "Copyright (c) 2020 Jo Example", *(licenses.SENTENCES[i] for i in needed))
+    header = "".join(f"{mark}{line}".rstrip() + "\n" for line in text.splitlines()) + "int main() {}\n"
+    rows = spark.createDataFrame([(1, header), (2, "/*\n" + header + " */\n")], DOCS)
+    found = rows.select(licenses.licences(licenses.licence_sentences(F.col("text"))).alias("l")).collect()
+    assert [r.l for r in found] == [[expected]] * 2
+
+
+@pytest.mark.parametrize("name", sorted(licenses.FULL_TEXTS))
+def test_full_licence_texts(spark, name):
+    text = wrapped("GNU or Apache terms", *(licenses.SENTENCES[i] for i in licenses.FULL_TEXTS[name]), "0. Definitions.")
+    row = spark.createDataFrame([(1, text)], DOCS).select(licenses.licences(licenses.licence_sentences(F.col("text"))).alias("l")).first()
+    assert row.l == [name]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -167,6 +207,18 @@ def test_benchmark_question_among_similar_phrases(spark):
     assert [tuple(m) for m in got[1].m] == [(1, 1.0, False)] and not got[2].m
 
 
+def test_very_short_benchmark_questions_are_found_word_for_word(spark):
+    asked = [(1, "Who wrote Hamlet?"), (2, "2 + 2 = 4 ?"), (3, "Is Paris in France?"), (4, "Why?")]
+    benchmark = spark.createDataFrame(asked, "item_id long, text string")
+    docs = [
+        (1, "Quiz: who wrote  Hamlet? Nobody said why?"), (2, "He who wrote Hamlet also wrote others."), (3, "Who wrote Macbeth? Is Rome in Italy?"),
+        (4, "Is Paris in France?"), (5, "so 2 + 2 = 4 ? yes"),
+    ]
+    found = decontamination.benchmark_matches(benchmark, F.col("text"))
+    got = by_id(spark.createDataFrame(docs, DOCS).select("doc_id", found.alias("m")))
+    assert [[tuple(m) for m in got[i].m] for i in range(1, 6)] == [[(1, 1.0, False)], [], [], [(3, 1.0, False)], [(2, 1.0, False)]]
+
+
 def test_short_benchmark_questions_need_their_own_words(spark):
     benchmark = spark.createDataFrame([(1, "What is the capital of France?")], "item_id long, text string")
     docs = [(1, "Berlin is the capital of Germany."), (2, "They ask: What is the capital of France? Nobody knows.")]
