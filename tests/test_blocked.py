@@ -125,3 +125,19 @@ def test_factor_model_covers_every_user_and_movie_and_reloads(spark, scratch):
     u, m = got[("user", row.user_id)], got[("movie", row.movie_id)]
     raw = model.mean + u.bias + m.bias + float(np.dot(u.features, m.features))
     assert abs(pred - min(max(raw, model.low), model.high)) < 1e-5
+
+
+def test_model_takes_ids_beyond_32_bits(spark, scratch):
+    # Made-up ratings of a few users and movies.
+    big = 2**40
+    rows = [(big + u, big * 2 + m, float(1 + (u + m) % 5), 1) for u in range(12) for m in range(9) if (u * m) % 4]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    movies_ = spark.createDataFrame([(big * 2 + m, f"Film {m}", "Drama", m) for m in range(10)], "movie_id long, title string, genres string, line_no long")
+    factors = M.rating_factor_model(ratings, os.path.join(scratch, "factors")).collect()
+    assert {(r.entity, r.id) for r in factors} == {("user", r[0]) for r in rows} | {("movie", r[1]) for r in rows}
+    found = M.user_recommendations(ratings, movies_, os.path.join(scratch, "m"), k=3).collect()
+    rated = {(r[0], r[1]) for r in rows}
+    assert {r.user_id for r in found} == {r[0] for r in rows} and all((r.user_id, r.movie_id) not in rated for r in found)
+    model = M.RatingModel.load(spark, os.path.join(scratch, "m"))
+    unseen = spark.createDataFrame([(big, 5), (5, big * 2 + 1), (5, 5)], "user_id long, movie_id long")
+    assert all(1 <= r.prediction <= 5 for r in model.predict(unseen).collect())
