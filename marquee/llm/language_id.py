@@ -14,9 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.sampling import sample_by_label
 from marquee.llm.text_bytes import KeyTable, utf8
 from marquee.sources.tables import read_table
 
@@ -128,16 +129,8 @@ def fit_byte_models(labelled: DataFrame, docs_per_language: int = 1000) -> ByteM
     hash of their ids, so the tables stay the same size however large the corpus is. Rows
     without text or language are left out; None when no row is left.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        known.select("doc_id", "lang")
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= docs_per_language)
-        .select("doc_id")
-    )
-    # Bounded by docs_per_language ids for each language.
-    texts = known.join(F.broadcast(sample), "doc_id", "left_semi").select("lang", F.lower("text").alias("text"))
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    texts = sample_by_label(known, "lang", docs_per_language).select("lang", F.lower("text").alias("text"))
     counts = (
         texts.mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")

@@ -15,10 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.crf import Chain
+from marquee.llm.sampling import sample_by_label
 from marquee.llm.text_bytes import mix
 from marquee.sources.tables import read_table
 
@@ -219,16 +220,9 @@ def fit_toxicity(labelled: DataFrame, docs_per_label: int = 1000) -> ToxicityMod
 
     It learns from at most `docs_per_label` whole texts of each label, picked by a hash of their
     ids. Rows without text or label are left out. Without toxic rows, every score is low."""
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        known.select("doc_id", "toxic")
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= docs_per_label)
-        .select("doc_id")
-    )
-    # Bounded by docs_per_label ids for each of two labels.
-    rows = known.join(F.broadcast(sample), "doc_id", "left_semi").select("text", "toxic").toPandas()
+    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
+    # At most docs_per_label texts of each of two labels.
+    rows = sample_by_label(known, "toxic", docs_per_label).toPandas().sort_values("doc_id")
     return ToxicityModel(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
 
 

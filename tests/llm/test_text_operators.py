@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, language_id, licenses, personal_data, toxicity
+from marquee.llm import decontamination, language_id, licenses, personal_data, sampling, toxicity
 from marquee.llm.crf import Chain
 
 DOCS = "doc_id long, text string"
@@ -31,6 +31,16 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert language_id.fit_byte_models(spark.createDataFrame([], DOCS + ", lang string")) is None
 
 
+def test_samples_hold_the_smallest_hashes(spark):
+    # One label has nearly all rows.
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "CASE WHEN id % 100 = 0 THEN 'a' WHEN id = 7 THEN NULL ELSE 'b' END AS lang", "'x' AS _n")
+    expected = set()
+    for lang in "ab":
+        expected |= {r.doc_id for r in rows.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(400).collect()}
+    found = sampling.sample_by_label(rows.repartition(40), "lang", 400)
+    assert found.columns == rows.columns and {r.doc_id for r in found.collect()} == expected and found.count() == 700
+
+
 def test_chain_marginals_equal_enumeration():
     chain, rng = Chain(), np.random.default_rng(1)
     weights, first = rng.normal(0, 2, 600), np.zeros(600, bool)
