@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.plans import catalog, cohorts, movies, quality, raters, release, trends, words, zips
+from marquee.plans import catalog, cohorts, movies, quality, raters, release, text_index, trends, upkeep, words, zips
 from oracle import assert_same
 
 CASES = {
@@ -50,6 +50,10 @@ CASES = {
     "ratings_by_film_age": (trends.run_ratings_by_film_age, trends.RATINGS_BY_FILM_AGE_SQL),
     "cohort_rating_cube": (cohorts.run_cohort_rating_cube, cohorts.COHORT_RATING_CUBE_SQL),
     "zip_prefix_activity": (cohorts.run_zip_prefix_activity, cohorts.ZIP_PREFIX_ACTIVITY_SQL),
+    "merge_movies_job": (upkeep.run_merge_movies_job, upkeep.MERGE_MOVIES_JOB_SQL),
+    "monthly_charts_job": (upkeep.run_monthly_charts_job, upkeep.MONTHLY_CHARTS_JOB_SQL),
+    "erase_users_job": (upkeep.run_erase_users_job, upkeep.ERASE_USERS_JOB_SQL),
+    "text_index_job": (text_index.run_text_index_job, text_index.TEXT_INDEX_JOB_SQL),
     "ratings_release_job": (release.run_ratings_release_job, release.RATINGS_RELEASE_JOB_SQL),
 }
 
