@@ -221,8 +221,9 @@ def fit_toxicity(labelled: DataFrame, docs_per_label: int = 1000) -> ToxicityMod
     It learns from at most `docs_per_label` whole texts of each label, picked by a hash of their
     ids. Rows without text or label are left out. Without toxic rows, every score is low."""
     known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    # At most docs_per_label texts of each of two labels.
-    rows = sample_by_label(known, "toxic", docs_per_label).toPandas().sort_values("doc_id")
+    sample = sample_by_label(known.select("doc_id", "toxic"), "toxic", docs_per_label).select("doc_id")
+    # Bounded by docs_per_label ids for each of two labels. Only the texts of these are moved.
+    rows = known.join(F.broadcast(sample), "doc_id", "left_semi").toPandas().sort_values("doc_id")
     return ToxicityModel(rows["text"].tolist(), rows["toxic"].to_numpy() == 1)
 
 
