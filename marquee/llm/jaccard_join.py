@@ -22,19 +22,22 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.prefilter import probably_in
 from marquee.llm.text_bytes import KeyTable, WordHasher, mix, shingle_sets
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, stored
 from marquee.sources.tables import read_table
 
-COMMON_SHARE = 1 / 1000
-"""An n-gram is common if this share of the documents of a partition has it. No more than the mean
-number of n-grams in a document, divided by this, can be, whatever the number of documents."""
+COMMON_SHARE = 1 / 5000
+"""An n-gram is common if at least this share of all documents has it. No more than the mean number
+of n-grams in a document, divided by this, can be, whatever the number of documents."""
 
+_SHARE_AT_ONCE = 1 / 1000
+"""Only n-grams in this share of the documents of some batch are counted at all. So every other
+n-gram is in at most about this share of all documents."""
 _LEAST_COMMON = 4
 _COLUMNS = 4096
 _GROUP = ["centre", "i", "j"]
@@ -46,7 +49,7 @@ def _count_common(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         sets = list(shingle_sets(batch["text"], words, hasher))
         grams = np.concatenate([np.zeros(0, np.uint64), *sets])
         grams.sort()
-        others = max(_LEAST_COMMON, int(np.ceil(COMMON_SHARE * len(sets)))) - 1
+        others = max(_LEAST_COMMON, int(np.ceil(_SHARE_AT_ONCE * len(sets)))) - 1
         common = np.unique(grams[others:][grams[others:] == grams[: max(0, len(grams) - others)]])
         n = np.searchsorted(grams, common, "right") - np.searchsorted(grams, common)
         yield pa.record_batch([pa.array(common.view(np.int64)), pa.array(n)], ["gram", "n"])
@@ -55,7 +58,8 @@ def _count_common(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _common_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Common n-grams and the number of documents that have each. They only set the order."""
     found = docs.select("text").mapInArrow(lambda b: _count_common(words, b), "gram long, n long")
-    table = found.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    least = COMMON_SHARE * docs.count()
+    table = found.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
     grams = table["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], table["n"].to_numpy(np.int64)[order]
@@ -77,7 +81,7 @@ def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch
     hasher, (keys, counts) = WordHasher(), common.value
     table = KeyTable(keys) if len(keys) else None
     for batch in batches:
-        sizes, a, b, prefixes, heads = [], [], [], [], []
+        sizes, a, b, prefixes = [], [], [], []
         for grams in shingle_sets(batch["text"], words, hasher):
             known = np.zeros(len(grams), np.int64)
             if table is not None and len(grams):
@@ -86,9 +90,7 @@ def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch
             sizes.append(len(grams))
             a.append(np.bitwise_xor.reduce(mix(grams)))
             b.append(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            prefix = _ordered(grams, known)[: _prefix_length(len(grams), percent)]
-            prefixes.append(prefix.view(np.int64))
-            heads.append(np.unique(prefix >> np.uint64(32)).astype(np.uint32).tobytes())
+            prefixes.append(_ordered(grams, known)[: _prefix_length(len(grams), percent)].view(np.int64))
         ends = np.cumsum([0, *map(len, prefixes)])
         flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         columns = [
@@ -97,9 +99,8 @@ def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch
             pa.array(np.array(a, np.uint64).view(np.int64)),
             pa.array(np.array(b, np.uint64).view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-            pa.array(heads, pa.binary()),
         ]
-        yield pa.record_batch(columns, ["doc_id", "n", "a", "b", "prefix", "heads"])
+        yield pa.record_batch(columns, ["doc_id", "n", "a", "b", "prefix"])
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -144,6 +145,7 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.n
     order = np.argsort(ids, kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
     overlap, sizes = _overlaps(sets), np.array([len(s) for s in sets])
+    overlap = overlap.astype(np.int64)
     links = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
     np.fill_diagonal(links, True)
     label = np.full(len(ids), -1)
@@ -175,7 +177,7 @@ def _group_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
 def _filter_groups(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            heads = (np.frombuffer(h, np.uint32) for h in batch["heads"].to_pylist())
+            heads = (np.unique(h.values.to_numpy().view(np.uint32)) for h in batch["heads"])
             yield from zip(_group_keys(batch), batch["doc_id"].to_pylist(), zip(batch["n"].to_pylist(), heads))
 
     for group, ids, values in _groups(rows()):
@@ -196,6 +198,39 @@ def _link_groups(words: int, percent: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch([pa.array(x) for x in _linked(np.array(ids), sets, percent)], ["u", "v"])
 
 
+def _members(first: DataFrame, percent: int) -> DataFrame:
+    """Groups (centre, doc_id) of documents that meet in one of their first n-grams and have sizes
+    that allow a link.
+
+    A common n-gram may be in very many documents, so its group is summed up first and then joined.
+    The others have small groups and are far more, so they are sent only once."""
+    packed = F.shiftleft("n", 31).bitwiseOR(F.col("place"))
+    met = first.select("doc_id", "n", F.posexplode("prefix").alias("place", "gram")).select("gram", "doc_id", packed.alias("packed"))
+
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        # Similar sets have sizes in the same band or in neighbouring ones.
+        n = F.shiftright("packed", 31)
+        band = F.least(F.lit(62), F.floor(F.log(n) / F.log(F.lit(100 / min(percent, 99))))).cast("int")
+        return rows.select("gram", "doc_id", n.alias("n"), F.col("packed").bitwiseAND((1 << 31) - 1).alias("place"), band.alias("band"))
+
+    group = {
+        "centre": F.min("doc_id"), "size": F.count("*"), "bands": F.expr("bit_or(shiftleft(1L, band))"),
+        "before": F.sum("place"), "total": F.sum("n"), "least": F.min("n"), "most": F.max("n"),
+    }
+    rare = with_sizes(met.where("gram >= 0").repartition("gram"))
+    rare = rare.select("doc_id", "band", *(value.over(Window.partitionBy("gram")).alias(name) for name, value in group.items()))
+    common = with_sizes(met.where("gram < 0"))
+    groups = common.groupBy("gram").agg(*(value.alias(name) for name, value in group.items())).where("size > 1")
+    common = common.select("gram", "doc_id", "band").join(groups.hint("rebalance"), "gram").select(*rare.columns)
+
+    # Two documents that first meet here differ in all n-grams before; that alone can be too much.
+    close = f"100 * least >= {percent} * most AND {100 + percent} * before <= {100 - percent} * total"
+    same_band = F.expr("size > bit_count(bands)")
+    next_band = F.expr("bands & (shiftleft(2L, band) | shiftrightunsigned(shiftleft(1L, band), 1)) != 0")
+    met = rare.union(common).where(f"size > 2 OR size = 2 AND {close}").where(same_band | next_band)
+    return met.select("centre", "doc_id").distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 1024) -> DataFrame:
     """Classes of near-duplicate documents (doc_id, n_shingles, component_id).
 
@@ -209,32 +244,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = spark.sparkContext.broadcast(_common_grams(docs, words))
-    schema = "doc_id long, n long, a long, b long, prefix array<long>, heads binary"
-    described = docs.mapInArrow(lambda b: _describe(words, percent, common, b), schema).checkpoint()
+    schema = "doc_id long, n long, a long, b long, prefix array<long>"
+    described = stored(docs.mapInArrow(lambda b: _describe(words, percent, common, b), schema), "shingles")
 
     whole = ["n", "a", "b"]
     distinct = described.where("n > 0").groupBy(*whole).agg(F.min("doc_id").alias("doc_id"))
     first = described.join(distinct.select("doc_id", *whole), ["doc_id", *whole], "left_semi")
-    # Similar sets have sizes in the same band or in neighbouring ones.
-    band = F.least(F.lit(62), F.floor(F.log("n") / F.log(F.lit(100 / min(percent, 99))))).cast("int")
-    met = first.select("doc_id", "n", band.alias("band"), F.posexplode("prefix").alias("place", "gram"))
-    lists = met.groupBy("gram").agg(
-        F.min("doc_id").alias("centre"), F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, band))").alias("bands"),
-        F.sum("place").alias("before"), F.sum("n").alias("total"), F.min("n").alias("least"), F.max("n").alias("most"),
-    )
-    # Two documents that first meet here differ in all n-grams before; that alone can be too much.
-    close = f"100 * least >= {percent} * most AND {100 + percent} * before <= {100 - percent} * total"
-    lists = lists.where(f"size > 2 OR size = 2 AND {close}").select("gram", "centre", "size", "bands").hint("rebalance")
-    same_band = F.expr("size > bit_count(bands)")
-    next_band = F.expr("bands & (shiftleft(2L, band) | shiftrightunsigned(shiftleft(1L, band), 1)) != 0")
-    members = met.select("doc_id", "band", "gram").join(lists, "gram").where(same_band | next_band).select("centre", "doc_id").distinct().checkpoint()
+    members = _members(first, percent).checkpoint()
 
     # A large group is dealt into blocks, and each two blocks meet in a task of their own.
     blocks = members.groupBy("centre").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     dealt = members.join(blocks.hint("rebalance"), "centre").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).where("blocks = 1 OR own != other")
     dealt = dealt.select("centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    heads = dealt.join(described.select("doc_id", "n", "heads"), "doc_id")
+    upper = F.transform("prefix", lambda gram: F.shiftright(gram, 32).cast("int"))
+    heads = dealt.join(described.select("doc_id", "n", upper.alias("heads")), "doc_id")
     heads = heads.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
     schema = "centre long, i long, j long, doc_id long"
     close = heads.mapInArrow(lambda b: _filter_groups(percent, b), schema).checkpoint()
