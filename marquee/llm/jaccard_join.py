@@ -199,36 +199,34 @@ def _link_groups(words: int, percent: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _members(first: DataFrame, percent: int) -> DataFrame:
-    """Groups (centre, doc_id) of documents that meet in one of their first n-grams and have sizes
-    that allow a link.
+    """Groups (centre, doc_id) of documents that meet in one of their first n-grams and could be
+    linked to another one there.
+
+    Two documents that first meet in an n-gram differ in all those before it, and similar ones can
+    only differ in so many. `room` says how many more a document's own size allows; that of both
+    together must not be negative. Nor may their sizes differ too much.
 
     A common n-gram may be in very many documents, so its group is summed up first and then joined.
     The others have small groups and are far more, so they are sent only once."""
     packed = F.shiftleft("n", 31).bitwiseOR(F.col("place"))
     met = first.select("doc_id", "n", F.posexplode("prefix").alias("place", "gram")).select("gram", "doc_id", packed.alias("packed"))
+    n, place = F.shiftright("packed", 31), F.col("packed").bitwiseAND((1 << 31) - 1)
+    unpacked = "gram", "doc_id", n.alias("n"), ((100 - percent) * n - (100 + percent) * place).alias("room")
+
+    group = Window.partitionBy("gram")
+    by_size, by_room = group.orderBy("n", "doc_id"), group.orderBy(F.desc("room"), "doc_id")
+    most_room = F.when(F.row_number().over(by_room) == 1, F.lead("room").over(by_room)).otherwise(F.first("room").over(by_room))
+    rare = met.where("gram >= 0").repartition("gram").select(*unpacked)
+    rare = rare.select(
+        F.min("doc_id").over(group).alias("centre"), "doc_id", "n", "room", most_room.alias("most_room"),
+        F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"),
+    )
+    rare = rare.where(f"room + most_room >= 0 AND (100 * smaller >= {percent} * n OR 100 * n >= {percent} * larger)")
 
-    def with_sizes(rows: DataFrame) -> DataFrame:
-        # Similar sets have sizes in the same band or in neighbouring ones.
-        n = F.shiftright("packed", 31)
-        band = F.least(F.lit(62), F.floor(F.log(n) / F.log(F.lit(100 / min(percent, 99))))).cast("int")
-        return rows.select("gram", "doc_id", n.alias("n"), F.col("packed").bitwiseAND((1 << 31) - 1).alias("place"), band.alias("band"))
-
-    group = {
-        "centre": F.min("doc_id"), "size": F.count("*"), "bands": F.expr("bit_or(shiftleft(1L, band))"),
-        "before": F.sum("place"), "total": F.sum("n"), "least": F.min("n"), "most": F.max("n"),
-    }
-    rare = with_sizes(met.where("gram >= 0").repartition("gram"))
-    rare = rare.select("doc_id", "band", *(value.over(Window.partitionBy("gram")).alias(name) for name, value in group.items()))
-    common = with_sizes(met.where("gram < 0"))
-    groups = common.groupBy("gram").agg(*(value.alias(name) for name, value in group.items())).where("size > 1")
-    common = common.select("gram", "doc_id", "band").join(groups.hint("rebalance"), "gram").select(*rare.columns)
-
-    # Two documents that first meet here differ in all n-grams before; that alone can be too much.
-    close = f"100 * least >= {percent} * most AND {100 + percent} * before <= {100 - percent} * total"
-    same_band = F.expr("size > bit_count(bands)")
-    next_band = F.expr("bands & (shiftleft(2L, band) | shiftrightunsigned(shiftleft(1L, band), 1)) != 0")
-    met = rare.union(common).where(f"size > 2 OR size = 2 AND {close}").where(same_band | next_band)
-    return met.select("centre", "doc_id").distinct()
+    common = met.where("gram < 0").select(*unpacked)
+    groups = common.groupBy("gram").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"), F.max("room").alias("most_room"))
+    common = common.join(groups.where("size > 1").hint("rebalance"), "gram").where("room + most_room >= 0")
+    return rare.select("centre", "doc_id").union(common.select("centre", "doc_id")).distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 1024) -> DataFrame:
