@@ -35,6 +35,15 @@ def test_near_duplicates_equal_brute_force(spark, block_rows):
     assert sorted(map(tuple, found.collect())) == [(i, len(s), parent[i]) for i, s in enumerate(sets)]
 
 
+def test_near_duplicates_of_odd_tables(spark):
+    schema = "doc_id long, text string, gram long, n long, room string"
+    assert jaccard_join.similar_documents(spark.createDataFrame([], schema)).collect() == []
+    text = "a b c d e f g"
+    rows = [(1, None, 1, 1, "x"), (2, "", 1, 1, "x"), (3, text, 1, 1, "x"), (4, text, 1, 1, "x"), (4, text, 1, 1, "x")]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 1), (2, 0, 2), (3, 3, 3), (4, 3, 3), (4, 3, 3)]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
