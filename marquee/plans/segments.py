@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import lookup
 from marquee.operators.clustering import settled_clusters
+from marquee.operators.spread import spread
 from marquee.plans.catalog import MOVIE_GENRE_PAIRS_SQL, movie_genre_pairs
 from marquee.sources.tables import read_tables
 
@@ -14,8 +15,12 @@ from marquee.sources.tables import read_tables
 def genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How each user's ratings divide over genres: user_id, genre, share. A rating counts once for each genre
     of its movie's current row; users without any such rating are left out."""
-    per_movie = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    per_genre = lookup(per_movie, movie_genre_pairs(movies), "movie_id", "inner").groupBy("user_id", "genre").agg(F.sum("n").alias("n"))
+    n_ratings = ratings.count()
+    rated = spread(ratings.select("user_id", "movie_id"), n_ratings, "user_id", "movie_id")
+    per_movie = rated.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row for each movie and genre of a user.
+    counted = spread(lookup(per_movie, movie_genre_pairs(movies), "movie_id", "inner"), n_ratings, "user_id")
+    per_genre = counted.groupBy("user_id", "genre").agg(F.sum("n").alias("n"))
     # At most one row for each genre in a user's window.
     return per_genre.select("user_id", "genre", (F.col("n") / F.sum("n").over(Window.partitionBy("user_id"))).alias("share"))
 
