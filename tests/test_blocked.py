@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from marquee.operators import blocked
 from marquee.operators.blocked import co_occurrence_counts, top_unrated_items
 from marquee.plans import model as M
 from marquee.plans import movies
@@ -80,6 +81,24 @@ def test_top_unrated_matches_brute_force(spark):
         assert [i for _, i in sorted(got.get(u, []))] == want
 
 
+def test_items_out_of_reach_are_not_scored(spark, monkeypatch):
+    # Items 0 to 9 are far above the rest. User 1 has rated nine of them and needs some of the others.
+    users = spark.createDataFrame([(u, [0.1, 0.1 * u]) for u in range(1, 6)], "user_id long, features array<float>")
+    items = spark.range(200).selectExpr("id AS item_id", "IF(id < 10, 5D, 0D) - id / 1000 AS bias", "array(0.1F, 0.1F) AS features")
+    rated = spark.range(9).selectExpr("1L AS user_id", "id AS item_id")
+    steps, scores = [], blocked._scores
+
+    def counted(users, items, *rest):
+        steps.append((users.count(), items.count()))
+        return scores(users, items, *rest)
+
+    monkeypatch.setattr(blocked, "_scores", counted)
+    found = top_unrated_items(users, items, rated, 3, items_per_block=10).collect()
+    want = [(1, r, i) for r, i in enumerate((9, 10, 11), 1)] + [(u, i + 1, i) for u in range(2, 6) for i in range(3)]
+    assert sorted((r.user_id, r.rank, r.item_id) for r in found) == want
+    assert steps[0][0] == 5 and steps[0][1] < 20 and all(n == 1 for n, _ in steps[1:])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_movie_pair_co_raters_reference_sql(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
