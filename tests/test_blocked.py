@@ -58,6 +58,16 @@ def test_co_occurrence_of_many_light_groups_and_a_heavy_one(spark):
     assert got == {(a, b): 1 + each * near(a, b) for a in range(items) for b in range(a + 1, items)}
 
 
+def test_pairs_are_counted_in_one_place(spark):
+    # Many blocks, and a group that makes every pair occur once: only pairs that qualify leave their task.
+    rows = spark.range(60).selectExpr("0L AS group_id", "id AS item_id")
+    rows = rows.union(spark.range(60).selectExpr("id + 1 AS group_id", "id AS item_id"))
+    rows = rows.union(spark.range(7, 9).selectExpr("99L AS group_id", "id AS item_id"))
+    found = co_occurrence_counts(rows, 2, items_per_block=8)
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [(7, 8, 2)]
+
+
 def test_top_unrated_matches_brute_force(spark):
     rnd = np.random.default_rng(3)
     n_users, n_items, rank, k = 11, 9, 3, 4
