@@ -89,6 +89,32 @@ def test_long_lines_with_replaced_words_are_repeated(spark):
     assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
 
 
+def test_changed_words_are_found_at_every_length(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abdeényrst") for _ in range(rng.randrange(1, 7))) for _ in range(400)]
+    docs, wanted = [], []
+    for n in range(19, 140, 2):
+        line = [rng.choice(words) for _ in range(n)]
+        near = list(line)
+        for at in rng.sample(range(n), n // 20):
+            near[at] = "" if n % 3 == 0 else "changed"
+        letter = " ".join(line)
+        at = letter.index(" ", rng.randrange(len(letter) // 2))
+        docs += [(10 * n, " ".join(line)), (10 * n + 1, " ".join(near)), (10 * n + 2, letter[:at] + letter[at + 1 :])]
+        wanted += [10 * n + 1, 10 * n + 2]
+    found = line_dedup.repeated_lines(spark.createDataFrame(docs, DOCS))
+    assert sorted(r.doc_id for r in found.collect()) == wanted
+
+
+def test_only_lines_that_share_something_are_kept_for_comparison(spark):
+    rng = random.Random(9)
+    lines = [" ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(n)) for n in range(5, 65)]
+    docs = [*enumerate(lines), (100, lines[3]), (101, lines[40].replace(" ", " x", 1))]
+    spark.sparkContext.getCheckpointDir() or spark.sparkContext.setCheckpointDir("/tmp")
+    members = line_dedup._members(spark.createDataFrame(docs, DOCS), 1, 20)
+    assert {r.doc_id for r in members.collect()} == {3, 40, 101}
+
+
 def test_passages_inside_longer_lines_are_removed(spark):
     passage = "The ferry leaves the old harbour at noon. It returns before the lamps are lit."
     docs = [
