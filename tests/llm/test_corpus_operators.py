@@ -115,6 +115,15 @@ def test_only_lines_that_share_something_are_kept_for_comparison(spark):
     assert {r.doc_id for r in members.collect()} == {3, 40, 101}
 
 
+def test_near_copies_of_one_line_do_not_all_meet(spark, monkeypatch):
+    text = "Order {:03d} has left the harbour and will be with you before the end of next week, unless the wind turns again"
+    met, near_of = [], line_dedup._near_of
+    monkeypatch.setattr(line_dedup, "_near_of", lambda pairs, *others: met.append(pairs.count()) or near_of(pairs, *others))
+    docs = spark.createDataFrame([(i, text.format(i * 7)) for i in range(100)], DOCS)
+    assert sorted(r.doc_id for r in line_dedup.repeated_lines(docs).collect()) == list(range(1, 100))
+    assert sum(met) < 200
+
+
 def test_passages_inside_longer_lines_are_removed(spark):
     passage = "The ferry leaves the old harbour at noon. It returns before the lamps are lit."
     docs = [
