@@ -99,6 +99,26 @@ def _typed(name: str, piece: Column) -> Column:
     return piece
 
 
+def _usual_form(fields: Sequence[str], needs: Sequence[str], optional: Sequence[str]) -> str:
+    """A pattern that only lines with well-formed fields match, and nearly all of them: not those with a colon in
+    a text field before the last one checked, or with very long numbers."""
+    checked = [*needs, *optional]
+    last = max(fields.index(name) for name in checked)
+    pattern = rf"(?:{SEPARATOR}|\z)"
+    for i in range(last, -1, -1):
+        name = fields[i]
+        piece = "[^:]+" if name == "title" else "[^:]*"
+        if name in checked and name in FORMATS:
+            cast_type, form = FORMATS[name]
+            piece = SAFE_DIGITS.get(cast_type, form).removeprefix("^").removesuffix(r"\z")
+        pattern = piece + pattern
+        if i:
+            pattern = SEPARATOR + pattern
+            if not set(fields[i:]) & set(needs):
+                pattern = rf"(?:\z|{pattern})"
+    return "^" + pattern
+
+
 def parse(lines: DataFrame, kind: str, needs: Sequence[str] | None = None) -> DataFrame:
     """Typed rows (file_name, line_no, <fields of kind>) of the routed lines of `kind`.
 
@@ -122,9 +142,11 @@ def parse(lines: DataFrame, kind: str, needs: Sequence[str] | None = None) -> Da
             F.lit(f"malformed {kind} line "), F.col("file_name"), F.lit(":"),
             F.col("line_no").cast("string"), F.lit(": "), F.col("value"),
         )
-        rows = rows.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    # Needed fields passed the check above, so they convert directly.
-    typed = {n: (pieces[n].cast(FORMATS[n][0]) if n in FORMATS else pieces[n]) for n in needs}
+        # Each field's check splits the line again, so only lines of an unusual form get that far.
+        usual = F.col("value").rlike(_usual_form(fields, needs, optional))
+        rows = rows.where(F.when(usual, F.lit(True)).when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    # Fields that passed the check above convert directly.
+    typed = {n: (pieces[n].cast(FORMATS[n][0]) if n in FORMATS else pieces[n]) for n in [*needs, *optional]}
     return rows.select(
         "file_name", "line_no", *[typed.get(n, _typed(n, pieces[n])).alias(n) for n in fields]
     )
@@ -174,13 +196,16 @@ def failure_reason(kind: Column, value: Column) -> Column:
     )
 
 
-def read_dat_lines(spark: SparkSession, folder: str, kind: str, encoding: str = "UTF-8") -> DataFrame:
+def read_dat_lines(spark: SparkSession, folder: str, kind: str, encoding: str = "UTF-8", with_line_numbers: bool = True) -> DataFrame:
     """Lines (file_name, line_no, value) of a folder's files of one kind. Each is a text file, or a folder of
-    part files, whose name holds the kind's route. A folder without any gives no lines."""
+    part files, whose name holds the kind's route. A folder without any gives no lines. Without line numbers,
+    which take a pass over the files of their own, line_no is null."""
     route = ROUTES[kind]
     if not any(route in name for name in list_files(spark, folder) + list_dirs(spark, folder)):
         return spark.createDataFrame([], "file_name string, line_no long, value string")
-    lines = read_lines(spark, f"{folder.rstrip('/')}/*{route}*", encoding=encoding)
+    lines = read_lines(spark, f"{folder.rstrip('/')}/*{route}*", with_line_numbers, encoding)
+    if not with_line_numbers:
+        lines = lines.select("file_name", F.lit(None).cast("long").alias("line_no"), "value")
     part = F.concat(F.lit(f"{route}/"), F.col("file_name"))
     return lines.withColumn("file_name", F.when(F.col("file_name").contains(route), F.col("file_name")).otherwise(part))
 

@@ -1,5 +1,6 @@
 """User histories and raw exports: reference SQL and small made-up files."""
 
+import itertools
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.versions import value_versions
 from marquee.plans import exports
+from marquee.sources import landing
 from marquee.sources.landing import read_dat_folder
 from marquee.sources.text import read_lines
 from oracle import assert_same
@@ -66,6 +68,41 @@ def test_raw_export_keeps_accents(spark, scratch):
     assert tables["movies"].where(F.col("title") == "Été (1990)").count() == 2 and tables["users"].count() == 0
 
 
+def test_raw_export_numbers_lines_only_to_name_a_malformed_one(spark, scratch, monkeypatch):
+    # Made-up files; the last rating is broken on purpose.
+    numbered, read = [], landing.read_lines
+
+    def noted(spark, path, with_line_numbers=True, encoding="UTF-8"):
+        numbered.append(with_line_numbers)
+        return read(spark, path, with_line_numbers, encoding)
+
+    monkeypatch.setattr(landing, "read_lines", noted)
+    for name, text in {"movies.dat": "1::A: b::C\n\n", "ratings.dat": "1::1::5::7\n \n1::1::4\n"}.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    assert [tuple(r) for r in exports.load_raw_export(spark, scratch, f"{scratch}/out").collect()] == [(1, "A: b", "C", 2)]
+    assert numbered == [False, False]
+    with open(os.path.join(scratch, "ratings.dat"), "a") as f:
+        f.write("1::2::5::x\n")
+    with pytest.raises(Exception, match="malformed ratings line ratings.dat:4: 1::2::5::x"):
+        exports.load_raw_export(spark, scratch, f"{scratch}/again")
+
+
+def test_lines_of_usual_form_are_well_formed(spark):
+    # Made-up lines: every mix of good and broken fields, with fewer and more fields than needed.
+    pieces = ["7", "007", "", "x", "4.5", "1" * 18, "9" * 19, "0" * 20 + "1", ":", "a:b", "7\n", "-1"]
+    lines = ["::".join(p) for n in range(1, 5) for p in itertools.product(pieces, repeat=n)]
+    lines += [f"1::{a}::{b}::2::{c}" for a in pieces for b in pieces for c in pieces]
+    table = spark.createDataFrame([(x,) for x in lines], "value string")
+    for kind, fields in landing.FIELDS.items():
+        needs = landing.LOAD_NEEDS[kind]
+        usual = F.col("value").rlike(landing._usual_form(fields, needs, [f for f in fields if f not in needs]))
+        fine = landing.failure_reason(F.lit(kind), F.col("value")).isNull()
+        if kind == "users":
+            fine &= landing.fits(F.get(landing.split_fields("value"), 2), "int")
+        assert table.where(usual & ~fine).count() == 0 and table.where(usual).count() > 20
+
+
 def test_lines_are_numbered_without_moving_them(spark, scratch):
     spark.createDataFrame([(f"line {i}",) for i in range(5000)], "value string").coalesce(1).write.text(f"{scratch}/lines")
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
