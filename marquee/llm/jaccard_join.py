@@ -40,6 +40,7 @@ _SHARE_AT_ONCE = 1 / 1000
 n-gram is in at most about this share of all documents."""
 _LEAST_COMMON = 4
 _COLUMNS = 4096
+_GRAMS_AT_ONCE = 1 << 16
 _GROUP = ["centre", "i", "j"]
 
 
@@ -65,11 +66,11 @@ def _common_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], table["n"].to_numpy(np.int64)[order]
 
 
-def _ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The n-grams as keys in the order of all documents: by hash, common ones last and the most
+def _order_keys(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each n-gram's key in the order of all documents: by hash, common ones last and the most
     common at the very end. `common` has their number of documents, 0 for all others."""
     late = np.minimum(common, (1 << 20) - 1).astype(np.uint64) << np.uint64(43)
-    return np.sort(np.where(common > 0, np.uint64(1 << 63) | late | (grams >> np.uint64(21)), grams >> np.uint64(1)))
+    return np.where(common > 0, np.uint64(1 << 63) | late | (grams >> np.uint64(21)), grams >> np.uint64(1))
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -77,20 +78,37 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def _together(sets: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of several sets as one array, and where each set begins and the last one ends."""
+    some, n = [], 0
+    for grams in sets:
+        some.append(grams)
+        n += len(grams)
+        if n >= _GRAMS_AT_ONCE:
+            yield np.concatenate(some), np.cumsum([0, *map(len, some)])
+            some, n = [], 0
+    if some:
+        yield np.concatenate(some), np.cumsum([0, *map(len, some)])
+
+
 def _describe(words: int, percent: int, common, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, (keys, counts) = WordHasher(), common.value
     table = KeyTable(keys) if len(keys) else None
     for batch in batches:
         sizes, a, b, prefixes = [], [], [], []
-        for grams in shingle_sets(batch["text"], words, hasher):
+        for grams, cuts in _together(shingle_sets(batch["text"], words, hasher)):
             known = np.zeros(len(grams), np.int64)
             if table is not None and len(grams):
                 row, found = table.find(grams)
                 known[found] = counts[row[found]]
-            sizes.append(len(grams))
-            a.append(np.bitwise_xor.reduce(mix(grams)))
-            b.append(mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            prefixes.append(_ordered(grams, known)[: _prefix_length(len(grams), percent)].view(np.int64))
+            # A set's checksums are differences of running ones.
+            parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(mix(grams)))[cuts]
+            total = np.append(np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x5851F42D4C957F2D))))[cuts]
+            sizes.extend(np.diff(cuts))
+            a.extend(parity[1:] ^ parity[:-1])
+            b.extend(total[1:] - total[:-1])
+            for own in np.split(_order_keys(grams, known), cuts[1:-1]):
+                prefixes.append(np.sort(own)[: _prefix_length(len(own), percent)].view(np.int64))
         ends = np.cumsum([0, *map(len, prefixes)])
         flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         columns = [

@@ -3,7 +3,10 @@
 import os
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import chat, jaccard_join, line_dedup, mixture, vector_search
@@ -187,3 +190,25 @@ def test_raked_weights_meet_all_targets(spark):
         mass[r.source] += r.weight * r.tokens
         mass[r.lang] += r.weight * r.tokens
     assert {k: round(v, 3) for k, v in mass.items()} == {"a": 0.3, "b": 0.7, "x": 0.6, "y": 0.4}
+
+
+def test_ngrams_of_many_documents_are_looked_up_together(monkeypatch):
+    # Made-up texts, with a null, empty ones and one shorter than a run of words.
+    texts = [None, "", "a b", *(" ".join(f"w{(i * j) % 17}" for j in range(30)) for i in range(40)), " "]
+    known = np.unique(np.concatenate(list(jaccard_join.shingle_sets(pa.array(texts), 3, jaccard_join.WordHasher()))))[::3]
+    common = SimpleNamespace(value=(known, np.arange(1, len(known) + 1)))
+    lookups, find = [], jaccard_join.KeyTable.find
+
+    def noted(table, keys):
+        lookups.append(len(keys))
+        return find(table, keys)
+
+    def described(size):
+        batches = pa.table({"doc_id": range(len(texts)), "text": texts}).to_batches(size)
+        return [row for batch in jaccard_join._describe(3, 80, common, iter(batches)) for row in batch.to_pylist()]
+
+    alone = described(1)
+    monkeypatch.setattr(jaccard_join.KeyTable, "find", noted)
+    assert described(len(texts)) == alone and len(lookups) == 1
+    monkeypatch.setattr(jaccard_join, "_GRAMS_AT_ONCE", 50)
+    assert described(len(texts)) == alone and [row["n"] for row in alone][:3] == [0, 0, 1]
